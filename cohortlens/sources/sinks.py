@@ -1,0 +1,36 @@
+"""Writing report tables.
+
+Reports are written as Parquet. A partitioned report replaces only the
+partitions present in the new result (dynamic partition overwrite), so a rerun
+for one ``as_of`` or one date replaces that run and leaves the others alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                mode: str = "overwrite") -> None:
+    """Write ``df`` to ``path`` as Parquet.
+
+    With ``partition_by`` and ``mode="overwrite"`` only the partitions that
+    appear in ``df`` are replaced.
+    """
+    writer = df.write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.save(path)
+
+
+def write_report_for(df: DataFrame, path: str, as_of, partition_col: str = "as_of") -> None:
+    """Write a report computed for one ``as_of`` date into its own partition.
+
+    Rerunning the same ``as_of`` replaces its earlier result; other dates stay.
+    """
+    from pyspark.sql import functions as F
+
+    write_table(df.withColumn(partition_col, F.lit(as_of).cast("date")), path,
+                partition_by=(partition_col,))
