@@ -28,7 +28,11 @@ def to_whole_id(text: Column) -> Column:
     NULL. Joining on ``bigint`` instead of ``decimal(38,9)`` keeps hashing and
     sorting on the fast fixed-width path.
     """
-    number = to_decimal(text)
+    return whole_id_of(to_decimal(text))
+
+
+def whole_id_of(number: Column) -> Column:
+    """A decimal number as a ``bigint`` id when it is whole, else NULL."""
     return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 

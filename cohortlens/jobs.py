@@ -15,7 +15,9 @@ from cohortlens import presets as P
 from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
+from cohortlens.plans import engagement as EN
 from cohortlens.plans import ltv as LV
+from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import retention as RT
 from cohortlens.session import prepare_session
 from cohortlens.sources.tables import Tables
@@ -179,6 +181,115 @@ def time_to_first_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     return LV.time_to_first_payment(_segments(t), _ledger(t))
 
 
+# --- responsiveness -------------------------------------------------------------------------
+
+def _threads(t: Tables) -> DataFrame:
+    return RS.deal_event_threads(t.app_events, t.users, t.deals)
+
+
+def _responses(t: Tables) -> DataFrame:
+    return RS.first_response(_threads(t), t.user_locations, t.locations)
+
+
+def deal_event_threads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal events since the log start, numbered within their thread."""
+    return _threads(_tables(spark, base_dir))
+
+
+def first_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per deal thread: first brand move, the reply that counts and its delay."""
+    return _responses(_tables(spark, base_dir))
+
+
+def next_actor_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per deal thread: whether the next actor after the first brand move is an influencer."""
+    return RS.next_actor_status(_threads(_tables(spark, base_dir)))
+
+
+def response_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer share and delay per country bucket, metro bucket and month."""
+    return RS.response_rate_by_segment(_responses(_tables(spark, base_dir)))
+
+
+def approx_response_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of response delay per month."""
+    return RS.approx_response_delay_quantiles(_responses(_tables(spark, base_dir)))
+
+
+def deal_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of deal creation: live deals reaching each stage."""
+    t = _tables(spark, base_dir)
+    return RS.deal_funnel(t.deals, t.app_events)
+
+
+def deal_stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from first offer to acceptance, delivery and payment per deal."""
+    return RS.deal_stage_durations(_tables(spark, base_dir).app_events)
+
+
+# --- post engagement ------------------------------------------------------------------------
+
+def _pairs(t: Tables) -> DataFrame:
+    return EN.matured_snapshot_pairs(t.post_snapshots, t.account_snapshots, t.users)
+
+
+def _engagement(t: Tables) -> DataFrame:
+    return EN.post_engagement(_pairs(t), t.deal_media, t.deals, t.campaign_flavours,
+                              t.user_locations, t.locations)
+
+
+def matured_snapshot_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post snapshots paired with same-date account snapshots, post ages 7 to 90."""
+    return _pairs(_tables(spark, base_dir))
+
+
+def post_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak engagement per matured deal-linked TikTok post and campaign flavour."""
+    return _engagement(_tables(spark, base_dir))
+
+
+def post_campaign_flavours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered posts with their deals, campaign and flavours."""
+    t = _tables(spark, base_dir)
+    return EN.post_campaign_flavours(t.deal_media, t.deals, t.campaign_flavours)
+
+
+def engagement_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per post: matured snapshots, those paired with an account snapshot, those usable."""
+    t = _tables(spark, base_dir)
+    return EN.engagement_coverage(t.post_snapshots, t.account_snapshots, t.users)
+
+
+def engagement_benchmark_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement-rate statistics per follower tier and gender."""
+    return EN.engagement_benchmark_by_tier(_engagement(_tables(spark, base_dir)))
+
+
+def engagement_by_flavour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, creators, mean rate and plays per campaign flavour."""
+    return EN.engagement_by_flavour(_engagement(_tables(spark, base_dir)))
+
+
+def top_posts_by_flavour(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most engaging posts of each campaign flavour."""
+    return EN.top_posts_by_flavour(_engagement(_tables(spark, base_dir)), k)
+
+
+def approx_engagement_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate engagement-rate quantiles per follower tier."""
+    return EN.approx_engagement_quantiles(_engagement(_tables(spark, base_dir)))
+
+
+def creator_follower_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly follower change per social account."""
+    return EN.creator_follower_growth(_tables(spark, base_dir).account_snapshots)
+
+
+def post_daily_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day like and play growth per post."""
+    return EN.post_daily_deltas(_tables(spark, base_dir).post_snapshots)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "LG", "LV", "PR", "RT", "Tables",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "LG", "LV", "PR", "RS", "RT", "Tables",
     "prepare_session"}]

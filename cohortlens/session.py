@@ -23,6 +23,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Split a skewed join partition even when that costs an extra shuffle later
+    # (for example an aggregate on the join key): the aggregate's partial step
+    # shrinks the hot key before that shuffle.
+    conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 
