@@ -16,11 +16,16 @@ from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
 from cohortlens.plans import engagement as EN
+from cohortlens.plans import incremental as INC
+from cohortlens.plans import ingest as IN
+from cohortlens.plans import kpis as K
 from cohortlens.plans import ltv as LV
 from cohortlens.plans import responsiveness as RS
+from cohortlens.plans import quality as Q
 from cohortlens.plans import retention as RT
 from cohortlens.session import prepare_session
-from cohortlens.sources.tables import Tables
+from cohortlens.sources.tables import Tables, table_path
+from cohortlens.streaming import jobs as ST
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -290,6 +295,216 @@ def post_daily_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return EN.post_daily_deltas(_tables(spark, base_dir).post_snapshots)
 
 
+# --- dashboard metrics ----------------------------------------------------------------------
+
+def calendar_stickiness(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Per date: DAU, calendar-month active users and their ratio."""
+    return K.calendar_stickiness(_tables(spark, base_dir).app_events, as_of)
+
+
+def rolling_active_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                         days: int = 30) -> DataFrame:
+    """Per date: DAU and exact distinct users of the trailing window."""
+    return K.rolling_active_users(_tables(spark, base_dir).app_events, as_of, days)
+
+
+def rolling_stickiness(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                       days: int = 30) -> DataFrame:
+    """Per date: DAU over trailing-window active users."""
+    return K.rolling_stickiness(_tables(spark, base_dir).app_events, as_of, days)
+
+
+def weekly_active_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct active users and user-days per Sunday-start week."""
+    return K.weekly_active_users(_tables(spark, base_dir).app_events, as_of)
+
+
+def event_volume_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily events, raw rows and users per exact event name."""
+    return K.event_volume_by_name(_tables(spark, base_dir).app_events)
+
+
+def approx_distinct_users_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct users per date and event name."""
+    return K.approx_distinct_users_by_event(_tables(spark, base_dir).app_events)
+
+
+def approx_rolling_active_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                                days: int = 30) -> DataFrame:
+    """Sketched daily and trailing active users."""
+    return K.approx_rolling_active_users(_tables(spark, base_dir).app_events, as_of, days)
+
+
+def hourly_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity events and users by weekday and hour."""
+    return K.hourly_activity_profile(_tables(spark, base_dir).app_events)
+
+
+def session_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily concluded-session lengths: count, total, extremes and median."""
+    return K.session_length_distribution(_tables(spark, base_dir).app_events)
+
+
+def user_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last activity, active days and events per known user."""
+    t = _tables(spark, base_dir)
+    return K.user_activity_span(t.users, t.app_events)
+
+
+def dau_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active creators per follower tier and metro bucket."""
+    t = _tables(spark, base_dir)
+    return K.dau_by_segment(RT.user_daily_activity(t.users, t.app_events), _segments(t))
+
+
+def dormant_creators(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                     days: int = 30) -> DataFrame:
+    """Live creators active before but not in the last days."""
+    t = _tables(spark, base_dir)
+    return K.dormant_creators(RT.user_daily_activity(t.users, t.app_events), as_of, days)
+
+
+def user_conversion_funnel(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Per registration week: creators active, in a deal and paid."""
+    t = _tables(spark, base_dir)
+    return K.user_conversion_funnel(_segments(t), t.app_events, _ledger(t), as_of)
+
+
+def heavy_hitter_users(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Users producing at least the given share of events."""
+    return K.heavy_hitter_users(_tables(spark, base_dir).app_events, share)
+
+
+def stratified_event_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    """A reproducible sample of about the given fraction of each event name."""
+    return K.stratified_event_sample(_tables(spark, base_dir).app_events, fraction, seed)
+
+
+def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creator: responsiveness, fees and best post engagement."""
+    t = _tables(spark, base_dir)
+    return K.creator_scorecard(t.users, _responses(t), _ledger(t), _engagement(t))
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+def validate_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule violations per dimension check."""
+    t = _tables(spark, base_dir)
+    return Q.validate_dimensions(t.users, t.profile_insights, t.locations, t.deals,
+                                 t.user_locations, t.campaign_flavours)
+
+
+def orphan_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dangling references per link between tables."""
+    return Q.orphan_reference_report(_tables(spark, base_dir))
+
+
+# --- typed loads and maintained tables ------------------------------------------------------
+
+def ingest_app_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed events, one per event id, without rows whose session length is malformed."""
+    return IN.typed_app_events(_tables(spark, base_dir).app_events)
+
+
+def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed payments, one per transaction id, with id prefix and date."""
+    return IN.typed_payments(_tables(spark, base_dir).payments)
+
+
+def ingest_post_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed post-snapshot history with snapshot date and post age."""
+    return IN.typed_post_snapshots(_tables(spark, base_dir).post_snapshots)
+
+
+def ingest_account_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed account-snapshot history with snapshot date."""
+    return IN.typed_account_snapshots(_tables(spark, base_dir).account_snapshots)
+
+
+def upsert_post_latest_metrics(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Latest snapshot per post, merged into a stored state batch by batch in arrival order."""
+    t = _tables(spark, base_dir)
+    state = INC.new_state_folder(spark, "post-latest")
+    tagged = IN.arrival_batches(t.post_snapshots, batches).checkpoint(eager=True)
+    for b in range(batches):
+        IN.upsert_post_latest(spark, state, tagged.where(f"batch = {b}").drop("batch"))
+    return IN.read_post_latest(spark, state)
+
+
+def upsert_account_latest(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Latest snapshot per account, merged into a stored state batch by batch in arrival order."""
+    t = _tables(spark, base_dir)
+    state = INC.new_state_folder(spark, "account-latest")
+    tagged = IN.arrival_batches(t.account_snapshots, batches).checkpoint(eager=True)
+    for b in range(batches):
+        IN.upsert_account_latest(spark, state, tagged.where(f"batch = {b}").drop("batch"))
+    return IN.read_account_latest(spark, state)
+
+
+def refresh_daily_activity(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Per-user daily activity maintained batch by batch over the export in arrival order."""
+    t = _tables(spark, base_dir)
+    state = INC.new_state_folder(spark, "daily-activity")
+    tagged = IN.arrival_batches(t.app_events, batches).checkpoint(eager=True)
+    for b in range(batches):
+        INC.refresh_daily_activity(t.users, tagged.where(f"batch = {b}").drop("batch"), b, state)
+    return INC.read_daily_activity(spark, state)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    state = INC.new_state_folder(spark, name)
+    return state, state + "-checkpoint"
+
+
+def stream_app_events_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed event table loaded by a file stream over the event export."""
+    _tables(spark, base_dir)
+    state, checkpoint = _stream_dirs(spark, "typed-events")
+    target = state + "/events"
+    ST.stream_app_events_to_table(spark, table_path(base_dir, "app_events"), target,
+                                  state + "/quarantine", checkpoint)
+    return ST.read_typed_events(spark, target)
+
+
+def stream_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active users maintained by a file stream over the event export."""
+    _tables(spark, base_dir)
+    state, checkpoint = _stream_dirs(spark, "stream-dau")
+    ST.stream_daily_active_users(spark, table_path(base_dir, "app_events"), state, checkpoint)
+    return ST.read_daily_active_users(spark, state)
+
+
+def stream_user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user daily activity maintained by a file stream over the event export."""
+    t = _tables(spark, base_dir)
+    state, checkpoint = _stream_dirs(spark, "stream-activity")
+    ST.stream_user_daily_activity(spark, table_path(base_dir, "app_events"), t.users, state,
+                                  checkpoint)
+    return INC.read_daily_activity(spark, state)
+
+
+def stream_post_latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest metrics per post maintained by a file stream over the snapshot export."""
+    _tables(spark, base_dir)
+    state, checkpoint = _stream_dirs(spark, "stream-post-latest")
+    ST.stream_post_latest_metrics(spark, table_path(base_dir, "post_snapshots"), state, checkpoint)
+    return IN.read_post_latest(spark, state)
+
+
+def stream_first_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal-thread first responses maintained by a file stream over the event export."""
+    t = _tables(spark, base_dir)
+    state, checkpoint = _stream_dirs(spark, "stream-first-response")
+    ST.stream_first_response(spark, table_path(base_dir, "app_events"), t.users, t.deals,
+                             t.user_locations, t.locations, state, checkpoint)
+    return ST.read_first_response(spark, state)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "LG", "LV", "PR", "RS", "RT", "Tables",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "table_path", "Tables",
     "prepare_session"}]
