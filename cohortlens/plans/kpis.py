@@ -115,13 +115,19 @@ def event_volume_by_name(app_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_event(app_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC date and event name: sketched distinct users and exact distinct events."""
+def approx_distinct_users_by_event(app_events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per UTC date and event name: sketched distinct users and exact distinct events.
+
+    The HyperLogLog sketch has a fixed size (2^lg_k buckets, about 1% relative
+    error) and counts exactly while a group holds few distinct users, so small
+    groups are not distorted.
+    """
     per_event = app_events.groupBy(
         D.utc_date(F.col("created_at_timestamp")).alias("event_date"), "event_name", "event_id"
     ).agg(F.first("user_id").alias("user_id"))
     return per_event.groupBy("event_date", "event_name").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint")
+        .alias("users_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("events"),
     )
 
