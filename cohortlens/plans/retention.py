@@ -57,6 +57,8 @@ def retained_by_day(members: DataFrame, activity: DataFrame, as_of) -> DataFrame
                     F.datediff(F.col("activity_date"), F.col("registration_date")))
         .where((F.col("days_since_registered") >= 0) & (F.col("activity_date") <= as_of_d))
     )
+    if "malformed" in placed.columns:
+        placed = A.fail_on_malformed(placed)
     return placed.groupBy(*COHORT_KEYS, "days_since_registered").agg(
         F.count(F.lit(1)).alias("retained_users"),
         F.sum("sessions").alias("sessions"),
@@ -68,8 +70,9 @@ def cohort_retention(members: DataFrame, activity: DataFrame, as_of=P.DEFAULT_AS
     """Daily retention per cohort, with zero rows for quiet days.
 
     ``members`` are segment rows of the population (one per user) and
-    ``activity`` their user-day activity (``user_id, activity_date, sessions,
-    session_length``).
+    ``activity`` user-day activity (``user_id, activity_date, sessions,
+    session_length`` and optionally ``malformed``); user-days of non-members
+    are ignored.
     """
     spine = cohort_day_spine(members, as_of)
     retained = retained_by_day(members, activity, as_of)
@@ -98,8 +101,9 @@ def retention_report(users, profile_insights, user_locations, locations, app_eve
                      as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """The cohort retention report from the raw tables."""
     members = creator_population(users, profile_insights, user_locations, locations)
-    activity = A.population_activity(A.activity_user_days(app_events), members)
-    return cohort_retention(members, activity, as_of)
+    # The join with members inside the report keeps only the population, and the
+    # malformed-length check runs on exactly those user-days.
+    return cohort_retention(members, A.activity_user_days(app_events), as_of)
 
 
 def user_daily_activity(users: DataFrame, app_events: DataFrame) -> DataFrame:
