@@ -20,3 +20,25 @@ def available() -> list[str]:
     """Names of the reports that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
+
+
+# Reports whose result another reference statement states: the batch merges and the
+# streams maintain exactly what the one-shot statement computes over the whole table.
+SHARED = {
+    "upsert_post_latest_metrics": "post_latest_metrics",
+    "stream_post_latest_metrics": "post_latest_metrics",
+    "upsert_account_latest": "account_latest",
+    "stream_daily_active_users": "daily_active_users",
+    "refresh_daily_activity": "user_daily_activity",
+    "stream_user_daily_activity": "user_daily_activity",
+    "stream_first_response": "first_response",
+    "stream_app_events_to_table": "ingest_app_events",
+}
+
+
+def checked_reports() -> dict[str, str]:
+    """Report name -> name of the reference statement that states its result."""
+    names = set(available())
+    direct = {name: name for name in names if name not in set(SHARED.values())
+              or name in {"user_daily_activity", "first_response", "ingest_app_events"}}
+    return {**direct, **{r: s for r, s in SHARED.items() if s in names}}
