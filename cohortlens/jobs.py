@@ -16,6 +16,7 @@ from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
 from cohortlens.plans import engagement as EN
+from cohortlens.plans import graph as GR
 from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
 from cohortlens.plans import kpis as K
@@ -504,7 +505,17 @@ def stream_first_response(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.read_first_response(spark, state)
 
 
+def marketplace_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of users linked by qualifying fee payments."""
+    return GR.marketplace_components(_ledger(_tables(spark, base_dir)))
+
+
+def creator_influence_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stationary score of a damped walk along brand fee money."""
+    return GR.creator_influence_rank(_ledger(_tables(spark, base_dir)))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
