@@ -99,6 +99,12 @@ def retention_curve(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -
     return RT.retention_curve(cohort_retention(spark, base_dir, as_of))
 
 
+def retention_curve_fit(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                        horizon_days: int = 365) -> DataFrame:
+    """Power-law retention decay per follower tier, projected to ``horizon_days``."""
+    return RT.retention_curve_fit(cohort_retention(spark, base_dir, as_of), horizon_days)
+
+
 def sessions_by_install_age(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Sessions per eligible and per retained creator by day since registration."""
     return RT.sessions_by_install_age(cohort_retention(spark, base_dir, as_of))

@@ -182,3 +182,68 @@ def ads_per_eligible_user(members: DataFrame, app_events: DataFrame, as_of=P.DEF
         ad_events.alias("ad_events"),
         (ad_events.cast("double") / F.col("eligible_users")).alias("ads_per_eligible_user"),
     )
+
+
+def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFrame:
+    """Power-law decay ``rate(d) = a * d ** -b`` fitted per follower tier, projected ahead.
+
+    Retention is pooled over the cohorts of each tier per day since registration
+    (retained over eligible users). The fit is a least-squares line through
+    ``(ln d, ln rate)`` for days ``d >= 1`` with some retention, each day
+    weighted by its eligible users, so days seen by many cohorts count more.
+    Days with zero retention cannot enter a log fit and are left out of it (they
+    still show as observed zeros). The fit is five sums per tier, so it is one
+    partial aggregation with no data beyond the tier's sums reaching a task.
+
+    Output: one row per tier and day 1..``horizon_days`` with
+    ``instagram_tier, days_since_registered, eligible_users, observed_rate``
+    (null where no cohort is old enough), ``fitted_rate``, and the tier's
+    ``scale`` (a), ``decay`` (b), ``fit_days`` and ``r_squared`` (in log space).
+    """
+    pooled = (
+        retention.where(F.col("days_since_registered") >= 1)
+        .groupBy(F.col("eligible_instagram_tier").alias("instagram_tier"),
+                 "days_since_registered")
+        .agg(F.sum("retained_users").alias("retained"), F.sum("eligible_users").alias("eligible"))
+        .withColumn("rate", F.try_divide(F.col("retained").cast("double"), F.col("eligible")))
+    )
+    x = F.log(F.col("days_since_registered").cast("double"))
+    y = F.log(F.col("rate"))
+    w = F.col("eligible").cast("double")
+    usable = F.col("rate") > 0
+    sums = pooled.groupBy("instagram_tier").agg(
+        F.sum(F.when(usable, w)).alias("sw"),
+        F.sum(F.when(usable, w * x)).alias("sx"),
+        F.sum(F.when(usable, w * y)).alias("sy"),
+        F.sum(F.when(usable, w * x * x)).alias("sxx"),
+        F.sum(F.when(usable, w * x * y)).alias("sxy"),
+        F.sum(F.when(usable, w * y * y)).alias("syy"),
+        F.count(F.when(usable, F.lit(1))).alias("fit_days"),
+    )
+    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
+    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
+    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / F.col("sw")
+    slope = F.when(F.col("fit_days") >= 2, F.try_divide(sxy_c, sxx_c))
+    fits = sums.select(
+        "instagram_tier",
+        F.exp((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("scale"),
+        (-slope).alias("decay"),
+        F.col("fit_days").cast("int").alias("fit_days"),
+        F.when(slope.isNotNull() & (syy_c > 0), sxy_c * sxy_c / (sxx_c * syy_c))
+        .alias("r_squared"),
+    )
+    days = fits.select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_since_registered"))
+    fitted = F.col("scale") * F.pow(F.col("d.days_since_registered").cast("double"),
+                                    -F.col("decay"))
+    # Users without a tier form their own group, so the tier key matches null-safely.
+    on = (F.col("d.instagram_tier").eqNullSafe(F.col("p.instagram_tier"))
+          & (F.col("d.days_since_registered") == F.col("p.days_since_registered")))
+    return days.alias("d").join(pooled.alias("p"), on, "left").select(
+        F.col("d.instagram_tier").alias("instagram_tier"),
+        F.col("d.days_since_registered").cast("int").alias("days_since_registered"),
+        F.coalesce(F.col("eligible"), F.lit(0)).cast("bigint").alias("eligible_users"),
+        F.col("rate").alias("observed_rate"),
+        F.when(fitted.isNotNull(), F.least(fitted, F.lit(1.0))).alias("fitted_rate"),
+        "scale", "decay", "fit_days", "r_squared",
+    )
