@@ -15,6 +15,7 @@ from cohortlens import presets as P
 from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
+from cohortlens.plans import churn as CH
 from cohortlens.plans import engagement as EN
 from cohortlens.plans import graph as GR
 from cohortlens.plans import incremental as INC
@@ -521,7 +522,15 @@ def creator_influence_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.creator_influence_rank(_ledger(_tables(spark, base_dir)))
 
 
+def churn_prediction(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Chance that each new live creator is inactive in days 30-59, from their first week."""
+    t = _tables(spark, base_dir)
+    members = RT.creator_population(t.users, t.profile_insights, t.user_locations, t.locations)
+    activity = A.population_activity(A.activity_user_days(t.app_events), members)
+    return CH.churn_prediction(members, activity, _ledger(t), as_of)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "EN", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "EN", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
