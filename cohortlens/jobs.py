@@ -17,6 +17,7 @@ from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
 from cohortlens.plans import churn as CH
 from cohortlens.plans import engagement as EN
+from cohortlens.plans import forecast as FC
 from cohortlens.plans import graph as GR
 from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
@@ -530,7 +531,14 @@ def churn_prediction(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF)
     return CH.churn_prediction(members, activity, _ledger(t), as_of)
 
 
+def ltv_forecast(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """26-week cumulative fee forecast of each paying user from their first four weeks."""
+    t = _tables(spark, base_dir)
+    weekly = LV.user_weekly_ltv(_ledger(t), as_of, max_week=FC.HORIZON_LAST_WEEK)
+    return FC.ltv_forecast(weekly, _segments(t))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "EN", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
