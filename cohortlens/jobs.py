@@ -16,6 +16,7 @@ from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
 from cohortlens.plans import churn as CH
+from cohortlens.plans import clusters as CL
 from cohortlens.plans import engagement as EN
 from cohortlens.plans import forecast as FC
 from cohortlens.plans import graph as GR
@@ -538,7 +539,14 @@ def ltv_forecast(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> D
     return FC.ltv_forecast(weekly, _segments(t))
 
 
+def creator_clustering(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Behavioural segments of creators from activity, responsiveness, fees and engagement."""
+    t = _tables(spark, base_dir)
+    scorecard = K.creator_scorecard(t.users, _responses(t), _ledger(t), _engagement(t))
+    return CL.creator_clustering(t.users, scorecard, K.user_activity_span(t.users, t.app_events), k)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
