@@ -20,22 +20,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import dates as D
+from cohortlens.plans import modeling as M
 from cohortlens.session import checkpoint_dir
 
 # Days since registration: the first week the model sees, the window that decides churn.
 FIRST_WEEK_LAST_DAY = 6
 OUTCOME_FIRST_DAY = 30
 OUTCOME_LAST_DAY = 59
-HOLDOUT_BUCKETS = 5
 
 NUMERIC_FEATURES = ("first_week_active_days", "first_week_events", "first_week_sessions",
                     "first_week_session_seconds", "first_week_fee_entries", "active_on_day_one")
@@ -95,12 +90,6 @@ def churn_features(members: DataFrame, activity: DataFrame, ledger: DataFrame,
     )
 
 
-def _split(label: F.Column) -> F.Column:
-    holdout = F.pmod(F.xxhash64("user_id"), F.lit(HOLDOUT_BUCKETS)) == 0
-    return (F.when(label.isNull(), F.lit("score"))
-            .when(holdout, F.lit("holdout")).otherwise(F.lit("train")))
-
-
 def churn_scores(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> DataFrame:
     """Fit on observable creators and score every creator of ``features``.
 
@@ -109,39 +98,11 @@ def churn_scores(features: DataFrame, reg_param: float = 0.01, max_iter: int = 1
     ``churn_probability`` and ``holdout_auc``. When the training rows lack one
     of the two outcomes no model can be fitted and the probability is null.
     """
-    spark = features.sparkSession
-    checkpoint_dir(spark)
-    data = features.withColumn("split", _split(F.col("churned"))).checkpoint(eager=True)
-    train = data.where(F.col("split") == "train").withColumn("label", F.col("churned").cast("double"))
-    classes = train.agg(F.count_if(F.col("churned")).alias("yes"),
-                        F.count_if(~F.col("churned")).alias("no")).first()
-    if not classes["yes"] or not classes["no"]:
-        return data.select("*", F.lit(None).cast("double").alias("churn_probability"),
-                           F.lit(None).cast("double").alias("holdout_auc"))
-    stages = [StringIndexer(inputCols=list(CATEGORICAL_FEATURES),
-                            outputCols=[f"{c}_index" for c in CATEGORICAL_FEATURES],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
-                            handleInvalid="keep"),
-              VectorAssembler(inputCols=list(NUMERIC_FEATURES)
-                              + [f"{c}_vec" for c in CATEGORICAL_FEATURES],
-                              outputCol="features"),
-              LogisticRegression(regParam=reg_param, maxIter=max_iter,
-                                 probabilityCol="_probability")]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data).withColumn(
-        "churn_probability", vector_to_array("_probability")[1])
-    holdout = scored.where(F.col("split") == "holdout").withColumn(
-        "label", F.col("churned").cast("double"))
-    counts = holdout.agg(F.count_if(F.col("churned")).alias("yes"),
-                         F.count_if(~F.col("churned")).alias("no")).first()
-    auc = None
-    if counts["yes"] and counts["no"]:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability",
-                                            metricName="areaUnderROC").evaluate(holdout)
-    return scored.select(*data.columns, "churn_probability",
-                         F.lit(auc).cast("double").alias("holdout_auc"))
+    checkpoint_dir(features.sparkSession)
+    data = features.withColumn(
+        "split", M.holdout_split(F.col("churned"), "user_id")).checkpoint(eager=True)
+    return M.score_binary(data, "churned", NUMERIC_FEATURES, CATEGORICAL_FEATURES,
+                          "churn_probability", reg_param, max_iter)
 
 
 def churn_prediction(members: DataFrame, activity: DataFrame, ledger: DataFrame,
