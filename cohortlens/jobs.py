@@ -26,6 +26,7 @@ from cohortlens.plans import kpis as K
 from cohortlens.plans import ltv as LV
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import quality as Q
+from cohortlens.plans import response_model as RM
 from cohortlens.plans import retention as RT
 from cohortlens.session import prepare_session
 from cohortlens.sources.tables import Tables, table_path
@@ -546,7 +547,13 @@ def creator_clustering(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     return CL.creator_clustering(t.users, scorecard, K.user_activity_span(t.users, t.app_events), k)
 
 
+def response_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that a creator answers a brand's first move, per deal thread."""
+    t = _tables(spark, base_dir)
+    return RM.response_likelihood_model(_responses(t), _segments(t), _ledger(t))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
