@@ -18,6 +18,7 @@ from cohortlens.operators import profiles as PR
 from cohortlens.plans import churn as CH
 from cohortlens.plans import clusters as CL
 from cohortlens.plans import engagement as EN
+from cohortlens.plans import engagement_model as EM
 from cohortlens.plans import forecast as FC
 from cohortlens.plans import graph as GR
 from cohortlens.plans import incremental as INC
@@ -553,7 +554,13 @@ def response_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return RM.response_likelihood_model(_responses(t), _segments(t), _ledger(t))
 
 
+def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted peak engagement rate of matured deal-linked posts from early signals."""
+    t = _tables(spark, base_dir)
+    return EM.engagement_rate_model(_engagement(t), t.post_snapshots)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EM", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]
