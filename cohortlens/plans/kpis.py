@@ -36,8 +36,27 @@ def _dated_user_days(app_events: DataFrame, as_of) -> DataFrame:
         F.col("activity_date") <= D.date_lit(as_of))
 
 
+def _through_next_date(per_date: DataFrame, as_of) -> DataFrame:
+    """Each row of a one-row-per-date table repeated for every date up to the next row's.
+
+    Adds ``activity_date`` (from the row's ``d`` up to the day before the next
+    ``d``, or through ``as_of`` for the last row), so the result covers every
+    calendar day from the first ``d`` on without a separate date spine. The
+    window is global but runs over one row per date.
+    """
+    order = Window.orderBy("d")
+    following = F.coalesce(F.date_sub(F.lead("d").over(order), 1), D.date_lit(as_of))
+    return per_date.select("*", following.alias("_last")).select(
+        "*", F.explode(F.sequence(F.col("d"), F.col("_last"))).alias("activity_date"))
+
+
 def rolling_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Per date: daily active users and distinct users active in the trailing ``days`` days."""
+    """Per date: daily active users and distinct users active in the trailing ``days`` days.
+
+    The user-days are read once: each becomes a +1 row on its date (which also
+    counts it for DAU) and a -1 row where its trailing window ends, and every
+    later step runs over one row per date.
+    """
     user_days = _dated_user_days(app_events, as_of)
     by_user = Window.partitionBy("user_id").orderBy("activity_date")
     nxt = F.lead("activity_date").over(by_user)
@@ -45,23 +64,21 @@ def rolling_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int
     ends = user_days.select(
         "activity_date",
         F.when(nxt.isNull() | (nxt > horizon), horizon).otherwise(nxt).alias("_end"))
-    deltas = (
-        ends.select(F.col("activity_date").alias("d"), F.lit(1).alias("delta"))
-        .unionByName(ends.select(F.col("_end").alias("d"), F.lit(-1).alias("delta")))
-        .groupBy("d").agg(F.sum("delta").alias("delta"))
-    )
-    dau = user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
-    spine = date_spine(user_days, as_of)
-    joined = (
-        spine.join(dau, "activity_date", "left")
-        .join(deltas, spine["activity_date"] == deltas["d"], "left")
-    )
-    running = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding,
-                                                           Window.currentRow)
-    return joined.select(
+    marks = ends.select(F.explode(F.array(
+        F.struct(F.col("activity_date").alias("d"), F.lit(1).alias("delta"),
+                 F.lit(1).alias("start")),
+        F.struct(F.col("_end").alias("d"), F.lit(-1).alias("delta"), F.lit(0).alias("start")),
+    )).alias("m")).select("m.*").where(F.col("d") <= D.date_lit(as_of))
+    per_date = marks.groupBy("d").agg(F.sum("delta").alias("delta"),
+                                      F.sum("start").alias("dau"))
+    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_date.select("d", "dau", F.sum("delta").over(running).alias("mau"))
+    filled = _through_next_date(totals, as_of)
+    return filled.select(
         "activity_date",
-        F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau"),
-        F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("bigint").alias("mau"),
+        F.when(F.col("activity_date") == F.col("d"), F.col("dau")).otherwise(F.lit(0))
+        .cast("bigint").alias("dau"),
+        F.col("mau").cast("bigint").alias("mau"),
     )
 
 
