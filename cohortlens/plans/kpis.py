@@ -90,22 +90,31 @@ def rolling_stickiness(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int =
 
 
 def calendar_stickiness(app_events: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    """Per date: DAU, distinct users of its calendar month up to ``as_of``, and their ratio."""
+    """Per date: DAU, distinct users of its calendar month up to ``as_of``, and their ratio.
+
+    The user-days are read once. A user-day is the user's first of its month when
+    the user's previous active day lies in an earlier month; per date these
+    firsts are summed, and the month's distinct users are the sum of its dates'
+    firsts, a window over one row per date.
+    """
     user_days = _dated_user_days(app_events, as_of)
-    dau = user_days.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
-    mau = (
-        user_days.select("user_id", D.month_start(F.col("activity_date")).alias("_month"))
-        .distinct()
-        .groupBy("_month").agg(F.count(F.lit(1)).alias("mau"))
-    )
-    spine = date_spine(user_days, as_of).withColumn("_month", D.month_start(F.col("activity_date")))
-    joined = spine.join(dau, "activity_date", "left").join(mau, "_month", "left")
-    dau_c = F.coalesce(F.col("dau"), F.lit(0)).cast("bigint")
-    mau_c = F.coalesce(F.col("mau"), F.lit(0)).cast("bigint")
-    return joined.select(
+    by_user = Window.partitionBy("user_id").orderBy("activity_date")
+    prev = F.lag("activity_date").over(by_user)
+    month = D.month_start(F.col("activity_date"))
+    firsts = user_days.select(
+        "activity_date",
+        (prev.isNull() | (D.month_start(prev) != month)).alias("_first_in_month"))
+    per_date = firsts.groupBy(F.col("activity_date").alias("d")).agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if("_first_in_month").alias("new"))
+    filled = _through_next_date(per_date, as_of)
+    real = F.col("activity_date") == F.col("d")
+    dau_c = F.when(real, F.col("dau")).otherwise(F.lit(0)).cast("bigint")
+    in_month = Window.partitionBy(D.month_start(F.col("activity_date")))
+    mau_c = F.sum(F.when(real, F.col("new")).otherwise(F.lit(0))).over(in_month).cast("bigint")
+    return filled.select(
         "activity_date", dau_c.alias("dau"), mau_c.alias("mau"),
-        F.try_divide(dau_c.cast("double"), mau_c).alias("stickiness"),
-    )
+    ).select("activity_date", "dau", "mau",
+             F.try_divide(F.col("dau").cast("double"), F.col("mau")).alias("stickiness"))
 
 
 def weekly_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
