@@ -20,17 +20,6 @@ from cohortlens.operators import activity as A
 from cohortlens.operators import profiles as PR
 
 
-def date_spine(user_days: DataFrame, as_of) -> DataFrame:
-    """Every date from the first active date through ``as_of``, one row each.
-
-    The bounds come from a one-row aggregate, so no value passes through the
-    driver; the spine has one row per calendar day.
-    """
-    bounds = user_days.agg(F.min("activity_date").alias("_first"))
-    return bounds.select(
-        F.explode(F.sequence(F.col("_first"), D.date_lit(as_of))).alias("activity_date"))
-
-
 def _dated_user_days(app_events: DataFrame, as_of) -> DataFrame:
     return A.activity_user_dates(app_events).where(
         F.col("activity_date") <= D.date_lit(as_of))
@@ -167,24 +156,27 @@ def approx_rolling_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, da
     after the first aggregate is proportional to dates times ``days``, not users.
     """
     user_days = _dated_user_days(app_events, as_of)
-    sketches = user_days.groupBy("activity_date").agg(
+    sketches = user_days.groupBy(F.col("activity_date").alias("d")).agg(
         F.hll_sketch_agg("user_id", lg_k).alias("_sk"))
-    spine = date_spine(user_days, as_of)
-    window_dates = spine.select(
-        "activity_date",
-        F.explode(F.sequence(F.date_sub(F.col("activity_date"), days - 1),
-                             F.col("activity_date"))).alias("_d"))
-    trailing = (
-        window_dates.join(sketches.select(F.col("activity_date").alias("_d"), "_sk"), "_d")
-        .groupBy("activity_date").agg(F.hll_union_agg("_sk").alias("_u"))
-        .select("activity_date", F.hll_sketch_estimate("_u").alias("mau_estimate"))
+    # Each date's sketch is sent to the dates whose trailing window holds it.
+    spread = sketches.select(
+        "d", "_sk",
+        F.explode(F.sequence(F.col("d"), F.least(F.date_add(F.col("d"), days - 1),
+                                                 D.date_lit(as_of)))).alias("_t"))
+    per_date = spread.groupBy(F.col("_t").alias("d")).agg(
+        F.max(F.when(F.col("_t") == F.col("d"), F.hll_sketch_estimate("_sk")))
+        .alias("dau_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("mau_estimate"),
     )
-    daily = sketches.select("activity_date", F.hll_sketch_estimate("_sk").alias("dau_estimate"))
-    joined = spine.join(daily, "activity_date", "left").join(trailing, "activity_date", "left")
-    return joined.select(
+    # Dates no window reaches (a long gap without activity) have no users at all.
+    filled = _through_next_date(per_date, as_of)
+    real = F.col("activity_date") == F.col("d")
+    return filled.select(
         "activity_date",
-        F.coalesce(F.col("dau_estimate"), F.lit(0)).cast("bigint").alias("dau_estimate"),
-        F.coalesce(F.col("mau_estimate"), F.lit(0)).cast("bigint").alias("mau_estimate"),
+        F.coalesce(F.when(real, F.col("dau_estimate")), F.lit(0)).cast("bigint")
+        .alias("dau_estimate"),
+        F.coalesce(F.when(real, F.col("mau_estimate")), F.lit(0)).cast("bigint")
+        .alias("mau_estimate"),
     )
 
 
