@@ -3,8 +3,8 @@
 A user's clock starts at their first fee entry. Week ``w`` covers
 ``[first + 7w, first + 7w + 7)`` and exists once it is complete on ``as_of``;
 weeks 0..52 are reported. Instead of a range join of every payment against 53
-week intervals, entries are bucketed into their week by ``datediff`` and
-equi-joined to a per-user week spine. Entries are first reduced to one row per
+week intervals, entries are bucketed into their week by ``datediff`` and gap
+weeks are filled from the paying weeks themselves. Entries are first reduced to one row per
 user, side and day, so a payer holding a large share of the ledger contributes
 at most one row per day to every later step.
 """
@@ -28,40 +28,49 @@ def user_weekly_ltv(ledger: DataFrame, as_of=P.DEFAULT_AS_OF, max_week: int = 52
 
     ``cumulative_payment_days`` counts distinct entry dates from the first entry
     through the end of week ``w``. Empty weeks have zero revenue.
+
+    The entries are read once and shuffled once, by user and side: the first
+    date is a window minimum, weeks with entries are grouped, their running
+    totals are a window over at most ``max_week + 1`` rows, and each such week is
+    repeated through the week before the user's next paying week (or the last
+    complete one), so gap weeks carry the running totals without a week spine.
     """
     as_of_d = D.date_lit(as_of)
     daily = ledger.groupBy(*USER_KEYS, "transaction_date").agg(F.sum("revenue").alias("rev"))
-    firsts = daily.groupBy(*USER_KEYS).agg(F.min("transaction_date").alias("first_transaction_date"))
+    user = Window.partitionBy(*USER_KEYS)
+    dated = daily.withColumn("first_transaction_date", F.min("transaction_date").over(user))
     week_of = (F.datediff(F.col("transaction_date"), F.col("first_transaction_date")) / 7).cast("int")
+    age = F.datediff(as_of_d, F.col("first_transaction_date"))
+    last_week = F.least(F.lit(max_week), ((age - 7) / 7).cast("int"))
     weekly = (
-        daily.join(firsts, list(USER_KEYS))
+        dated.where(age >= 7)
         .withColumn("week_number", week_of)
-        .where(F.col("week_number") <= max_week)
-        .groupBy(*USER_KEYS, "week_number")
+        .where(F.col("week_number") <= last_week)
+        .groupBy(*USER_KEYS, "first_transaction_date", "week_number")
         .agg(F.sum("rev").alias("weekly_revenue"), F.count(F.lit(1)).alias("payment_days"))
     )
-    age = F.datediff(as_of_d, F.col("first_transaction_date"))
-    last_week = F.least(F.lit(max_week), ((age - 7) / 7).cast("int"))
-    spine = firsts.where(age >= 7).select(
-        *USER_KEYS, "first_transaction_date",
-        F.explode(F.sequence(F.lit(0), last_week)).alias("week_number"))
-    running = (
-        Window.partitionBy(*USER_KEYS).orderBy("week_number")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_week = Window.partitionBy(*USER_KEYS).orderBy("week_number")
+    running = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = weekly.select(
+        "*",
+        F.sum("weekly_revenue").over(running).alias("_cum_rev"),
+        F.sum("payment_days").over(running).alias("_cum_days"),
+        F.coalesce(F.lead("week_number").over(by_week) - 1, last_week).alias("_through"),
     )
-    weekly_rev = F.coalesce(F.col("weekly_revenue"), F.lit(0)).cast(MONEY)
-    joined = spine.join(weekly, [*USER_KEYS, "week_number"], "left")
-    return joined.select(
+    filled = totals.select(
+        "*", F.explode(F.sequence(F.col("week_number"), F.col("_through"))).alias("_w"))
+    real = F.col("_w") == F.col("week_number")
+    return filled.select(
         "user_id",
         "role_type",
         "first_transaction_date",
-        F.col("week_number").cast("int").alias("week_number"),
-        F.date_add(F.col("first_transaction_date"), F.col("week_number") * 7).alias("period_start"),
-        F.date_add(F.col("first_transaction_date"), F.col("week_number") * 7 + 7).alias("period_end"),
-        weekly_rev.alias("weekly_revenue"),
-        F.sum(weekly_rev).over(running).cast(MONEY).alias("cumulative_ltv"),
-        F.sum(F.coalesce(F.col("payment_days"), F.lit(0))).over(running).cast("bigint")
-        .alias("cumulative_payment_days"),
+        F.col("_w").cast("int").alias("week_number"),
+        F.date_add(F.col("first_transaction_date"), F.col("_w") * 7).alias("period_start"),
+        F.date_add(F.col("first_transaction_date"), F.col("_w") * 7 + 7).alias("period_end"),
+        F.when(real, F.col("weekly_revenue")).otherwise(F.lit(0)).cast(MONEY)
+        .alias("weekly_revenue"),
+        F.col("_cum_rev").cast(MONEY).alias("cumulative_ltv"),
+        F.col("_cum_days").cast("bigint").alias("cumulative_payment_days"),
     )
 
 
