@@ -30,10 +30,13 @@ from cohortlens.session import checkpoint_dir
 
 
 def _stars_converged(edges: DataFrame) -> bool:
-    """True when no node is both a leaf and a centre: every edge hangs off a root."""
+    """True when the edges form stars: no node is both a leaf and a centre, and no leaf
+    hangs off two centres. Then each component is one centre with its leaves."""
     centres = edges.select(F.col("lo").alias("node")).distinct()
     leaves = edges.select(F.col("hi").alias("node")).distinct()
-    return centres.join(leaves, "node", "left_semi").isEmpty()
+    if not centres.join(leaves, "node", "left_semi").isEmpty():
+        return False
+    return edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

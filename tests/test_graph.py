@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 
@@ -58,6 +59,20 @@ def test_components_handle_long_paths_repeats_and_self_loops(spark):
     assert got == expected
 
 
+def test_components_of_random_sparse_graphs(spark):
+    for seed in (1, 2, 3):
+        rng = random.Random(seed)
+        edges = [(rng.randint(1, 300), rng.randint(1, 300)) for _ in range(260)]
+        df = spark.createDataFrame(edges, "src bigint, dst bigint")
+        rows = connected_components(df).collect()
+        got = {r["node"]: r["component"] for r in rows}
+        assert len(rows) == len(got)
+        expected = _union_find([(a, b) for a, b in edges])
+        for a, b in edges:
+            expected.setdefault(a, a)
+        assert got == expected
+
+
 def test_pagerank_matches_linear_solve_with_dangling_nodes(spark):
     edges = [(1, 2, 3.0), (1, 3, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 4, 5.0), (1, 2, 1.0),
              (5, 4, 2.0), (6, 6, 1.0)]                        # 4 dangles; 6 loops on itself
