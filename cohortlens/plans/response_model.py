@@ -9,10 +9,11 @@ are known when the brand moves:
   age in days at the first move, and creator fee entries in months before the
   move's month (a point-in-time history, so later payments cannot leak in).
 
-Fee history is reduced to one row per creator and month on a dense month spine
-and its running total is a window over those months only; each thread then
-finds its month by an equi-join, so a creator with very many threads adds no
-rows to the window and no thread meets more than one history row.
+Fee history is reduced to one row per creator and month on a dense spine over
+the creator's fee months, and its running total is a window over those months
+only; each thread then finds its month by an equi-join, so a creator with very
+many threads adds no rows to the window and no thread meets more than one
+history row.
 The fit is a Spark ML logistic regression; threads are split into training and
 held-out sets by a hash of the thread key.
 """
@@ -42,24 +43,28 @@ def response_features(responses: DataFrame, segments: DataFrame, ledger: DataFra
         "first_event", "first_event_time", "countries", "cities",
         (F.col("influencer_response_status") == ANSWERED).alias("answered"),
     ).where(F.col("user_id").isNotNull() & F.col("first_event_time").isNotNull())
-    thread_month = F.trunc(F.to_date("first_event_time"), "month")
-    keyed = threads.withColumn("month", thread_month)
-    last_month = keyed.agg(F.max("month")).first()[0]
+    keyed = threads.withColumn("month", F.trunc(F.to_date("first_event_time"), "month"))
     monthly = (ledger.where(F.col("role_type") == "creator")
                .groupBy("user_id", F.trunc(F.col("transaction_date"), "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("n")))
-    # A dense month spine per creator from their first fee month, so each thread finds
-    # the fee entries of all earlier months by an equi-join on (creator, month).
-    spine = monthly.groupBy("user_id").agg(F.min("month").alias("first")).select(
-        "user_id", F.explode(F.sequence(
-            "first", F.greatest(F.col("first"), F.lit(last_month)),
-            F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # A dense month spine per creator over the months of their fee history, so a thread
+    # in those months finds the entries of all earlier months by an equi-join on
+    # (creator, month); a thread after the history sees every entry, one before it none.
+    span = monthly.groupBy("user_id").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"),
+        F.sum("n").alias("total"))
+    spine = span.select("user_id", F.explode(F.sequence(
+        "first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     running = Window.partitionBy("user_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, -1)
     history = spine.join(monthly, ["user_id", "month"], "left").select(
-        "user_id", "month",
-        F.coalesce(F.sum("n").over(running), F.lit(0)).alias("prior_fee_entries"))
-    threads = keyed.join(history, ["user_id", "month"], "left")
+        "user_id", "month", F.coalesce(F.sum("n").over(running), F.lit(0)).alias("_before"))
+    threads = (
+        keyed.join(history, ["user_id", "month"], "left")
+        .join(span.select("user_id", "last", "total"), "user_id", "left")
+        .withColumn("prior_fee_entries", F.coalesce(
+            "_before", F.when(F.col("month") > F.col("last"), F.col("total")), F.lit(0)))
+    )
     seg = segments.select("user_id", "instagram_tier", "role_type",
                           F.col("registration_date"))
     hour = F.hour("first_event_time").cast("double") * F.lit(2.0 * math.pi / 24.0)

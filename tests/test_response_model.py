@@ -26,6 +26,8 @@ def test_prior_fees_count_only_earlier_months(spark):
         ("t2", Decimal(7), "OFFER", when(2024, 5, 2), "USA", "NYC", "No answer"),
         ("t3", Decimal(8), "CHAT", when(2024, 5, 2, 0), None, None, "Influencer answered"),
         ("t4", Decimal("7.5"), "OFFER", when(2024, 5, 2), "USA", "NYC", "No answer"),  # no id
+        ("t5", Decimal(7), "OFFER", when(2024, 8, 9), "USA", "NYC", "No answer"),  # after all fees
+        ("t6", Decimal(7), "OFFER", when(2023, 12, 9), "USA", "NYC", "No answer"),  # before them
     ], RESPONSES)
     segments = spark.createDataFrame([(7, "Micro", "influencer", dt.date(2024, 3, 1))], SEGMENTS)
     ledger = spark.createDataFrame([
@@ -36,7 +38,8 @@ def test_prior_fees_count_only_earlier_months(spark):
     ], LEDGER)
     rows = {r["event_prop_lwt_id"]: r for r in
             response_features(responses, segments, ledger).collect()}
-    assert set(rows) == {"t1", "t2", "t3"}
+    assert set(rows) == {"t1", "t2", "t3", "t5", "t6"}
+    assert rows["t5"]["prior_fee_entries"] == 4.0 and rows["t6"]["prior_fee_entries"] == 0.0
     assert rows["t1"]["prior_fee_entries"] == 2.0 and rows["t2"]["prior_fee_entries"] == 3.0
     assert rows["t1"]["account_age_days"] == 9.0 and rows["t1"]["answered"] is True
     t3 = rows["t3"]
