@@ -157,24 +157,22 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
+        # Each node's new score sits beside its old one, so the step needs no second join.
         new = (
-            nodes.join(inflow, F.col("node") == F.col("dst"), "left")
+            scores.join(inflow, F.col("node") == F.col("dst"), "left")
             .select(
                 "node", "has_out",
                 (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                                       + F.lit(dangling / n))).alias("score"),
+                F.col("score").alias("_old"),
             )
             .checkpoint(eager=True)
         )
-        stats = (
-            new.alias("n").join(scores.alias("o"), "node")
-            .agg(
-                F.sum(F.abs(F.col("n.score") - F.col("o.score"))).alias("step"),
-                F.sum(F.when(~F.col("n.has_out"), F.col("n.score"))).alias("dangling"),
-            )
-            .first()
-        )
-        scores = new
+        stats = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("step"),
+            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
+        ).first()
+        scores = new.drop("_old")
         dangling = float(stats["dangling"] or 0.0)
         if stats["step"] <= step_bound:
             return scores.select("node", "score")
