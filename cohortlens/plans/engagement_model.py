@@ -1,7 +1,8 @@
 """Predict a matured post's peak engagement rate from what is known early.
 
-Rows are those of the post-engagement report (one per matured, deal-linked
-TikTok post and campaign flavour); the target is its peak engagement rate.
+Rows are those of the post-engagement report (matured, deal-linked TikTok
+posts per campaign flavour and author details); the target is the row's peak
+engagement rate.
 Features: the creator's gender label, age when posting and follower tier, the
 campaign flavour, ``log1p`` of followers, and ``log1p`` of the post's likes,
 comments, plays, shares and saves in its first days (the highest values seen in
