@@ -7,15 +7,6 @@ long and a lost executor only recomputes the current round. The only values
 that reach the driver are per-round scalars (a convergence test or a change
 norm), never nodes or edges.
 
-Connected components use the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
-which finish in O(log^2 n) rounds whatever the graph's diameter, unlike plain
-min-label propagation whose round count grows with the longest path. A node
-with a huge neighbourhood (a brand paying a third of all creators) is handled
-by aggregates with partial (map-side) combining and by adaptive execution
-splitting the skewed join partition; no neighbourhood is ever collected into a
-single row or task.
-
 The influence score is weighted PageRank solved by power iteration, stopped by
 the standard contraction bound: with damping ``a`` the distance to the fixed
 point is at most ``a / (1 - a)`` times the last step's L1 change.
@@ -26,74 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import checkpoint_dir
-
-
-def _stars_converged(edges: DataFrame) -> bool:
-    """True when the edges form stars: no node is both a leaf and a centre, and no leaf
-    hangs off two centres. Then each component is one centre with its leaves."""
-    centres = edges.select(F.col("lo").alias("node")).distinct()
-    leaves = edges.select(F.col("hi").alias("node")).distinct()
-    if not centres.join(leaves, "node", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).isEmpty()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.join(smallest, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = edges.join(smallest, "hi")
-    neighbours = linked.where(F.col("lo") != F.col("m")).select(
-        F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    centre = smallest.select(F.col("hi"), F.col("m").alias("lo"))
-    return neighbours.unionByName(centre).distinct()
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
-    """Label every node of an undirected graph with the smallest node id of its component.
-
-    ``edges`` holds one row per edge (repeats and both directions allowed,
-    self-loops keep their node). Returns ``node, component`` for every node
-    that has an edge.
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = (
-        pairs.select(F.col("a").alias("node"))
-        .unionByName(pairs.select(F.col("b").alias("node")))
-        .distinct()
-    )
-    current = (
-        pairs.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    rounds = 0
-    while not _stars_converged(current):
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-    # Every edge now joins a leaf to its component's smallest node.
-    root = current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
-    return nodes.join(root, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("component"))
+from cohortlens.operators.components import connected_components
+from cohortlens.session import checkpoint_dir, stored
 
 
 def marketplace_components(ledger: DataFrame) -> DataFrame:
@@ -103,7 +28,11 @@ def marketplace_components(ledger: DataFrame) -> DataFrame:
     component_id`` (smallest user id of the group) and ``component_size``.
     """
     labels = connected_components(ledger, "user_id", "counterparty_id")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    labels = stored(labels, "component-labels")
+    # The sizes are stored so that the join shuffles both sides and a giant component,
+    # the rule in a payment graph, can be split over tasks.
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")),
+                   "component-sizes")
     return labels.join(sizes, "component").select(
         F.col("node").cast("bigint").alias("user_id"),
         F.col("component").cast("bigint").alias("component_id"),

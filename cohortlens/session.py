@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+PACKAGE_PARENT = str(Path(__file__).resolve().parents[1])
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -27,6 +30,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     # (for example an aggregate on the join key): the aggregate's partial step
     # shrinks the hot key before that shuffle.
     conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # Python workers import this package from the folder the session's own process did.
+    # On a cluster without that folder, ship the package with --py-files.
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_PARENT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_PARENT, *filter(None, paths)])
     return spark
 
 
@@ -49,23 +58,37 @@ def local_session(app_name: str = "cohortlens", cores: int | str = "*",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder used to cut lineage.
+    """The shared folder used to cut lineage and to keep intermediate tables.
 
-    On a cluster this comes from ``spark.checkpoint.dir``, which names storage
-    every executor can reach. Only when the session has none (a local run or a
-    test) is a fresh local folder created and registered.
+    ``spark.checkpoint.dir`` names storage that the driver and every executor can
+    reach. Only a session in local mode may do without it: it gets a fresh local
+    folder. Elsewhere a missing setting is an error, because executors would write
+    to their own disks and later reads would miss those files.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = context.getCheckpointDir()
+    if not folder:
+        if not context.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Cuts the lineage, so that a lost executor costs no recomputation of earlier steps,
+    and pins the rows of anything that is read more than once. Each call writes a new
+    folder.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
