@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import decode_ids, encode_texts, load_bpe
+from cohortlens.llm.cover_tree import top_inner_products
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicate_groups
+from cohortlens.llm.near_vectors import linked_vectors
+from cohortlens.llm.packing import pack_sequences
 from cohortlens.llm.personal_data import find_personal_data
 from cohortlens.llm.repeats import remove_repeated_passages
 from cohortlens.llm.secrets import find_secrets
 from cohortlens.llm.spans import described
-from cohortlens.llm.toxicity import fit_toxicity, score_toxicity
+from cohortlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cohortlens.llm.vectors import is_finite
 from cohortlens.session import prepare_session
 
 #: Score from which a document counts as toxic.
@@ -52,6 +56,32 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more; the smallest id of each is kept."""
+    return linked_vectors(read(spark, base_dir, "embeddings"), 0.9).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token ids, packed into training sequences of 2048 ids.
+
+    Each sequence is filled up with the tokenizer's end-of-text id.
+    """
+    bpe = load_bpe(tokenizer_file())
+    tokens = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), bpe)
+    return pack_sequences(tokens, max(bpe.names) + 1, 2048, pad=bpe.special["<|endoftext|>"])
+
+
+def top_embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the largest inner product.
+
+    Components are rounded down to 64ths, so scores are exact integers.
+    """
+    vectors = read(spark, base_dir, "embeddings").where(is_finite(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return top_inner_products(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs; the smallest id is kept."""
     groups = near_duplicate_groups(read(spark, base_dir, "documents"), length=2, percent=80)
@@ -78,16 +108,25 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         described(F.concat("base", "added")).alias("spans"))
 
 
+def held_out(doc_id: str) -> Column:
+    """Whether a document's label is kept from training."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted to the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(~held_out("doc_id")))
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that no held-out label has influenced.
 
     A quarter of the documents, chosen by a checksum of their id, is held out.
     """
-    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity(docs, labels.where(~held_out))
+    docs = read(spark, base_dir, "documents")
+    model = toxicity_model(docs, read(spark, base_dir, "labels"))
     return score_toxicity(docs.select("doc_id", "text"), model, name="score").select(
-        "doc_id", held_out.alias("held_out"), "score",
+        "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 

@@ -63,16 +63,18 @@ def _log_ratios(tokens: DataFrame) -> dict[str, float]:
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 threshold: float = 1.0) -> DataFrame:
+                 threshold: float = 1.0, carried: tuple[str, ...] = ()) -> DataFrame:
     """Spans of secrets in each whole text.
 
-    Returns all columns of ``docs`` but a text column's spans, namely ``doc_id``,
-    ``base`` (spans of the known formats) and ``added`` (strings that the character models
-    report), arrays of ``start, order, end, kind, match`` with positions in code points, end
-    exclusive, sorted by start and then kind. Null and empty texts have no spans. Rows keep
-    their number, repeated ids included.
+    Returns ``doc_id``, ``base`` (spans of the known formats) and ``added`` (strings that the
+    character models report), arrays of ``start, order, end, kind, match`` with positions in code
+    points, end exclusive, sorted by start and then kind. Null and empty texts have no spans.
+    Rows keep their number, repeated ids included. Of the other columns those named in
+    ``carried`` go along as the struct ``row``.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    row = F.struct(*carried) if carried else F.lit(None).cast("string")
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        row.alias("row"))
     for kind, pattern in KINDS.items():
         found = add_spans(found, "text", kind, pattern)
     found = add_spans(found, "text", "token", TOKEN)
@@ -87,7 +89,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .withColumn("random", F.filter("token", inside))
         .withColumn("plain", F.filter("token", lambda s: plain(s) & ~inside(s)))
         .withColumn("open", F.filter("token", lambda s: ~plain(s) & ~inside(s)))
-        .select("doc_id", "base", "open", F.col("random.match").alias("random"),
+        .select("doc_id", "row", "base", "open", F.col("random.match").alias("random"),
                 F.col("plain.match").alias("plain")),
         "secret-candidates")
     ratios = _log_ratios(
@@ -100,4 +102,27 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             _pairs(s["match"]), F.lit(0.0), lambda total, pair: total + F.coalesce(table[pair], F.lit(0.0))
         ) / (F.length(s["match"]) - 1)
         added = F.filter("open", lambda s: s["match"].rlike("[0-9]") & (average(s) >= threshold))
-    return found.select("doc_id", "base", of_kind(added, "random", len(KINDS)).alias("added"))
+    found = found.select("doc_id", "base", of_kind(added, "random", len(KINDS)).alias("added"), "row")
+    return found if carried else found.drop("row")
+
+
+def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 mask: str = "[secret]") -> DataFrame:
+    """Replace each secret in the texts by ``mask``; all columns and rows stay.
+
+    Secrets that overlap share one mask. Null texts stay null.
+    """
+    found = find_secrets(docs, doc_id, text, carried=tuple(docs.columns))
+    whole = F.col("row")[text]
+    pieces = F.aggregate(
+        F.array_sort(F.concat("base", "added")),
+        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts")),
+        lambda state, span: F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.when(span["start"] < state["at"], state["parts"]).otherwise(F.concat(
+                state["parts"], F.array(F.substr(whole, state["at"] + 1, span["start"] - state["at"]),
+                                        F.lit(mask)))).alias("parts")),
+        lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(whole, state["at"] + 1)))
+    masked = F.when(F.size("base") + F.size("added") > 0, pieces).otherwise(whole)
+    return found.select(*[masked.alias(c) if c == text else F.col("row")[c].alias(c)
+                          for c in docs.columns])
