@@ -73,7 +73,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not context.master.partition("[")[0] == "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
