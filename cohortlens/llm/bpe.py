@@ -1,7 +1,6 @@
 """Byte-pair encoding of whole texts and its inverse.
 
-A text is cut at white space and by the tokenizer's own split pattern. Each
-piece becomes a doubly linked list of symbols; a priority queue holds every
+A text is cut by the tokenizer's own split pattern. Each piece becomes a doubly linked list of symbols; a priority queue holds every
 adjacent pair that has a merge, best rank first and leftmost first among equals.
 Merging a pair leaves outdated entries of its neighbours in the queue, which are
 recognised by their symbols and skipped. A piece of n bytes costs O(n log n), so
@@ -9,11 +8,12 @@ even a very long unbroken text is encoded whole. Decoding looks every id up in
 the vocabulary and joins the strings.
 
 The work is a map over rows without any shuffle. Workers remember the ids of
-frequent words, in tables of bounded size.
+frequent pieces, in tables of bounded size.
 """
 
 from __future__ import annotations
 
+import base64
 import heapq
 import json
 import unicodedata
@@ -23,13 +23,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import Remembered
 
-#: Runs of text, and pieces of them, whose ids a worker remembers.
-REMEMBERED_CHUNKS, REMEMBERED_PIECES = 800_000, 400_000
+#: Pieces of text whose ids a worker remembers.
+REMEMBERED_PIECES = 1_100_000
+#: How byte-level vocabularies given as ranks split a text.
+RANKS_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                 r"|\s+(?!\S)|\s+")
 #: Marks a symbol that was merged into its left neighbour.
 GONE = (1 << 31) - 1
 
@@ -67,7 +71,6 @@ class WordBpe:
             regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
             if self.special else None)
         self.pieces = Remembered(self.encode_piece, REMEMBERED_PIECES)
-        self.chunks = Remembered(self.encode_chunk, REMEMBERED_CHUNKS)
 
     def __reduce__(self):
         return WordBpe, (self.definition,)
@@ -110,25 +113,20 @@ class WordBpe:
                     heapq.heappush(queue, (found[0], h, found[1]))
         return array("i", [s for s in symbols if s != GONE]).tobytes()
 
-    def encode_chunk(self, chunk: bytes) -> bytes:
-        """Ids, as 32-bit integers, of a run of text without ASCII white space."""
-        text = chunk.decode("utf-8", "surrogatepass")
-        if text.isascii() and not (self.specials and self.specials.search(text)):
-            return b"".join([self.pieces[p] for p in self.pattern.findall(text.lower())])
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a whole text; a null text counts as empty."""
+        if not text:
+            return np.empty(0, np.int32)
         ids = []
-        for part in self.specials.split(text) if self.specials else [text]:
+        for part in self.specials.split(text) if any(map(text.__contains__, self.special)) else [text]:
             if part in self.special:
                 ids.append(array("i", [self.special[part]]).tobytes())
                 continue
-            # A capital sigma is lower-cased the same way wherever it stands in a word.
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            ids += [self.pieces[p] for p in self.pattern.findall(part)]
-        return b"".join(ids)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text; a null text counts as empty."""
-        words = text.encode("utf-8", "surrogatepass").split() if text else []
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, words)), np.int32)
+            if not part.isascii():
+                # A capital sigma is lower-cased the same way wherever it stands in a word.
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            ids += map(self.pieces.__getitem__, self.pattern.findall(part.lower()))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 def load_bpe(path: str) -> WordBpe:
@@ -161,13 +159,44 @@ def decode_ids(docs: DataFrame, bpe: WordBpe, ids: str = "token_ids", text: str
 
     A null or empty array gives an empty text; an id outside the vocabulary is left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bpe.names)
+    names = [None] * (max(bpe.names, default=-1) + 1)
+    for i, name in bpe.names.items():
+        names[i] = name
+    shared = docs.sparkSession.sparkContext.broadcast(names)
 
     def decode(rows: pa.Array) -> pa.Array:
         names = shared.value
         flat = rows.flatten().to_numpy(zero_copy_only=False)
+        known = len(flat) == 0 or (flat.min() >= 0 and flat.max() < len(names))
         ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array([separator.join([names[i] for i in flat[lo:hi].tolist() if i in names])
-                         for lo, hi in zip([0, *ends[:-1]], ends)], pa.string())
+        texts = []
+        for lo, hi in zip([0, *ends[:-1]], ends):
+            ids = flat[lo:hi].tolist() if known else [i for i in flat[lo:hi] if 0 <= i < len(names)]
+            texts.append(separator.join(filter(None, map(names.__getitem__, ids))))
+        return pa.array(texts, pa.string())
 
     return docs.withColumn(text, F.arrow_udf(decode, "string")(F.col(ids)))
+
+
+def encode_by_ranks(docs: DataFrame, path: str, text: str = "text",
+                    ids: str = "token_ids") -> DataFrame:
+    """Like ``encode_texts``, with a byte-level vocabulary from a file of ranks.
+
+    Upper case and white space are kept. The text is encoded by the compiled tokenizer library,
+    where the cost of encoding would otherwise outweigh what follows.
+    """
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    made: list[tiktoken.Encoding] = []
+
+    def encode(texts: pa.Array) -> pa.Array:
+        if not made:
+            made.append(tiktoken.Encoding(
+                "ranks", pat_str=RANKS_PATTERN, mergeable_ranks=shared.value, special_tokens={}))
+        rows = [made[0].encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        flat = np.concatenate(rows).astype(np.int32) if rows else np.empty(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+
+    return docs.withColumn(ids, F.arrow_udf(encode, "array<int>")(F.col(text)))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import decode_ids, encode_texts, load_bpe
+from cohortlens.llm.bpe import decode_ids, encode_by_ranks, encode_texts, load_bpe
 from cohortlens.llm.cover_tree import top_inner_products
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicate_groups
@@ -65,11 +65,11 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token ids, packed into training sequences of 2048 ids.
 
-    Each sequence is filled up with the tokenizer's end-of-text id.
+    The vocabulary has 50,256 entries; the free id after them fills up each sequence.
     """
-    bpe = load_bpe(tokenizer_file())
-    tokens = encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), bpe)
-    return pack_sequences(tokens, max(bpe.names) + 1, 2048, pad=bpe.special["<|endoftext|>"])
+    tokens = encode_by_ranks(read(spark, base_dir, "documents").select("doc_id", "text"),
+                             tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack_sequences(tokens, n_ids=50_257, length=2048, pad=50_256)
 
 
 def top_embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
