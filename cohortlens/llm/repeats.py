@@ -30,8 +30,8 @@ from cohortlens.llm.words import hash_words, mix, split_words
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-#: Windows that a task sorts at once.
-BLOCK_WINDOWS = 2_000_000
+#: Windows, and documents, that a task sorts at once.
+BLOCK_WINDOWS, BLOCK_DOCUMENTS = 2_500_000, 4096
 #: Bytes of text whose windows share one slice of the hash range.
 SLICE_BYTES = 12_000_000
 MIN_SLICES = 64
@@ -76,6 +76,17 @@ def _unpack(width: int, packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _pack_owners(values: np.ndarray) -> bytes:
+    """Integers below 4096, two in three bytes."""
+    a, b = np.append(values, np.zeros(len(values) % 2, values.dtype)).reshape(-1, 2).T
+    return np.stack([a & 255, (a >> 8) | (b & 15) << 4, b >> 4], axis=1).astype(np.uint8).tobytes()
+
+
+def _unpack_owners(packed: bytes, n: int) -> np.ndarray:
+    x, y, z = np.frombuffer(packed, np.uint8).reshape(-1, 3).T.astype(np.uint16)
+    return np.stack([x | (y & 15) << 8, y >> 4 | z << 4], axis=1).ravel()[:n]
+
+
 def _per_document(documents: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Each document with its hashes."""
     order = np.argsort(documents, kind="stable")
@@ -121,7 +132,7 @@ def _send(ids: list[int], rows: list[np.ndarray], slices: int) -> list[dict]:
             held, part = np.unique(owners[lo:hi], return_inverse=True)
             width, packed = _pack(hashes[lo:hi])
             out.append({"slice": at, "width": width, "hashes": packed,
-                        "owners": part.astype(np.uint16).tobytes(),
+                        "owners": _pack_owners(part),
                         "documents": known[held].tobytes()})
     return out
 
@@ -145,7 +156,7 @@ def find_repeats(docs: DataFrame, length: int, slices: int) -> DataFrame:
                 ids.append(doc)
                 rows.append(hashes)
                 held += len(hashes)
-                if held >= BLOCK_WINDOWS or len(ids) > 60_000:
+                if held >= BLOCK_WINDOWS or len(ids) == BLOCK_DOCUMENTS:
                     yield pa.RecordBatch.from_pylist(_send(ids, rows, slices), schema)
                     ids, rows, held = [], [], 0
         if ids:
@@ -158,7 +169,7 @@ def find_repeats(docs: DataFrame, length: int, slices: int) -> DataFrame:
                 known = np.frombuffer(row["documents"], np.int64)
                 if row["width"]:
                     hashes.append(_unpack(row["width"], row["hashes"]))
-                    documents.append(known[np.frombuffer(row["owners"], np.uint16)])
+                    documents.append(known[_unpack_owners(row["owners"], len(hashes[-1]))])
                 else:
                     found.append((int(known[0]), row["hashes"]))
         if hashes:
