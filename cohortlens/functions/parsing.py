@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DECIMAL = "decimal(38,9)"
 
 # Plain decimal text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def to_decimal(text: Column) -> Column:

@@ -106,7 +106,7 @@ def retention_curve(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -
 
 def retention_curve_fit(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
                         horizon_days: int = 365) -> DataFrame:
-    """Power-law retention decay per follower tier, projected to ``horizon_days``."""
+    """Power-law retention decay per follower tier, projected ``horizon_days`` ahead."""
     return RT.retention_curve_fit(cohort_retention(spark, base_dir, as_of), horizon_days)
 
 

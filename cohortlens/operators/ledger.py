@@ -185,8 +185,7 @@ def brand_scorecard(ledger: DataFrame) -> DataFrame:
 def top_creators_by_revenue(ledger: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` creators with the most creator-side fees, ranked (ties by user id).
 
-    Per-creator totals are aggregated first; the ranking then runs over one row
-    per creator.
+    Each task sorts out its own best ``k`` totals; only those are ranked together.
     """
     from pyspark.sql import Window
 
@@ -196,7 +195,7 @@ def top_creators_by_revenue(ledger: DataFrame, k: int = 100) -> DataFrame:
     )
     order = Window.orderBy(F.desc("fees"), F.asc("user_id"))
     return (
-        totals.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
+        totals.orderBy(F.desc("fees"), F.asc("user_id")).limit(k)
+        .withColumn("rank", F.row_number().over(order).cast("int"))
         .select("rank", "user_id", "fees", "entries")
     )

@@ -14,6 +14,8 @@ point is at most ``a / (1 - a)`` times the last step's L1 change.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,15 @@ def marketplace_components(ledger: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
-                      weight: str = "weight", damping: float = 0.85, tol: float = 1e-6,
-                      max_iter: int = 1000) -> DataFrame:
+                      weight: str = "weight", damping: float = 0.85,
+                      tol: float = 1e-6) -> DataFrame:
     """Stationary scores (summing to 1) of a damped walk along weighted directed edges.
 
     A walker follows an out-edge with probability proportional to its weight
     (repeated edges add up), and teleports uniformly with probability
     ``1 - damping``, or always from a node without out-edges. Iteration stops
-    once every score is within ``tol`` relative of the fixed point. Returns
-    ``node, score``.
+    once every score is within ``tol`` relative of the fixed point, at the latest after
+    the number of steps that bring it there from any start. Returns ``node, score``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -80,7 +82,9 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
     step_bound = tol * teleport * (1.0 - damping) / damping
     scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score"))
     dangling = float(nodes.where(~F.col("has_out")).count()) / n
-    for _ in range(max_iter):
+    # All scores together are off by at most 2 * damping ** steps.
+    steps = math.ceil(math.log(tol * teleport / 2) / math.log(damping))
+    for _ in range(steps):
         inflow = (
             scores.join(links, F.col("node") == F.col("src"))
             .groupBy("dst")
@@ -104,8 +108,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
         scores = new.drop("_old")
         dangling = float(stats["dangling"] or 0.0)
         if stats["step"] <= step_bound:
-            return scores.select("node", "score")
-    raise RuntimeError(f"scores did not converge in {max_iter} iterations")
+            break
+    return scores.select("node", "score")
 
 
 def creator_influence_rank(ledger: DataFrame, damping: float = 0.85) -> DataFrame:

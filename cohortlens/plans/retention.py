@@ -195,7 +195,7 @@ def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFr
     still show as observed zeros). The fit is five sums per tier, so it is one
     partial aggregation with no data beyond the tier's sums reaching a task.
 
-    Output: one row per tier and day 1..``horizon_days`` with
+    Output: one row per tier and day, from 1 to ``horizon_days`` after the last observed one, with
     ``instagram_tier, days_since_registered, eligible_users, observed_rate``
     (null where no cohort is old enough), ``fitted_rate``, and the tier's
     ``scale`` (a), ``decay`` (b), ``fit_days`` and ``r_squared`` (in log space).
@@ -219,6 +219,7 @@ def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFr
         F.sum(F.when(usable, w * x * y)).alias("sxy"),
         F.sum(F.when(usable, w * y * y)).alias("syy"),
         F.count(F.when(usable, F.lit(1))).alias("fit_days"),
+        F.max("days_since_registered").alias("last_day"),
     )
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
@@ -231,9 +232,10 @@ def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFr
         F.col("fit_days").cast("int").alias("fit_days"),
         F.when(slope.isNotNull() & (syy_c > 0), sxy_c * sxy_c / (sxx_c * syy_c))
         .alias("r_squared"),
+        "last_day",
     )
-    days = fits.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_since_registered"))
+    days = fits.select("*", F.explode(F.sequence(
+        F.lit(1), F.col("last_day") + horizon_days)).alias("days_since_registered"))
     fitted = F.col("scale") * F.pow(F.col("d.days_since_registered").cast("double"),
                                     -F.col("decay"))
     # Users without a tier form their own group, so the tier key matches null-safely.

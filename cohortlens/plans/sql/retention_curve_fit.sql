@@ -76,10 +76,11 @@ WITH r AS (
     SUM(CASE WHEN rate > 0 THEN e * ln(d) * ln(d) END) AS sxx,
     SUM(CASE WHEN rate > 0 THEN e * ln(d) * ln(rate) END) AS sxy,
     SUM(CASE WHEN rate > 0 THEN e * ln(rate) * ln(rate) END) AS syy,
-    COUNT(*) FILTER (WHERE rate > 0) AS fit_days
+    COUNT(*) FILTER (WHERE rate > 0) AS fit_days,
+    MAX(d) AS last_day
   FROM pts GROUP BY tier
 ), centred AS (
-  SELECT tier, sw, sx, sy, fit_days,
+  SELECT tier, sw, sx, sy, fit_days, last_day,
     sxx - sx * sx / sw AS sxx_c, sxy - sx * sy / sw AS sxy_c, syy - sy * sy / sw AS syy_c
   FROM sums
 ), slopes AS (
@@ -87,10 +88,11 @@ WITH r AS (
 ), fits AS (
   SELECT tier, exp((sy - slope * sx) / sw) AS scale, -slope AS decay,
     CAST(fit_days AS INTEGER) AS fit_days,
-    CASE WHEN slope IS NOT NULL AND syy_c > 0 THEN sxy_c * sxy_c / (sxx_c * syy_c) END AS r_squared
+    CASE WHEN slope IS NOT NULL AND syy_c > 0 THEN sxy_c * sxy_c / (sxx_c * syy_c) END AS r_squared,
+    last_day
   FROM slopes
 ), days AS (
-  SELECT *, CAST(unnest(generate_series(1, 365)) AS INTEGER) AS day FROM fits
+  SELECT *, CAST(unnest(generate_series(1, last_day + 365)) AS INTEGER) AS day FROM fits
 )
 SELECT
   x.tier AS instagram_tier,
