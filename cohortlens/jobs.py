@@ -107,7 +107,8 @@ def retention_curve(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -
 def retention_curve_fit(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
                         horizon_days: int = 365) -> DataFrame:
     """Power-law retention decay per follower tier, projected ``horizon_days`` ahead."""
-    return RT.retention_curve_fit(cohort_retention(spark, base_dir, as_of), horizon_days)
+    return RT.retention_curve_fit(cohort_retention(spark, base_dir, as_of), horizon_days,
+                                  A.log_start(_tables(spark, base_dir).app_events))
 
 
 def sessions_by_install_age(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
@@ -251,7 +252,8 @@ def _pairs(t: Tables) -> DataFrame:
 
 
 def _engagement(t: Tables) -> DataFrame:
-    return EN.post_engagement(_pairs(t), t.deal_media, t.deals, t.campaign_flavours,
+    pairs = EN.matured_snapshot_pairs(t.post_snapshots, t.account_snapshots, t.users, repeats=True)
+    return EN.post_engagement(pairs, t.deal_media, t.deals, t.campaign_flavours,
                               t.user_locations, t.locations)
 
 
@@ -531,7 +533,7 @@ def churn_prediction(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF)
     t = _tables(spark, base_dir)
     members = RT.creator_population(t.users, t.profile_insights, t.user_locations, t.locations)
     activity = A.population_activity(A.activity_user_days(t.app_events), members)
-    return CH.churn_prediction(members, activity, _ledger(t), as_of)
+    return CH.churn_prediction(members, activity, _ledger(t), as_of, A.log_start(t.app_events))
 
 
 def ltv_forecast(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:

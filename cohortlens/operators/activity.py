@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -31,6 +31,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def log_start(events: DataFrame) -> Column:
+    """The first UTC date of the event log, as a one-value subquery for use in filters."""
+    return events.select(D.utc_date(F.min("created_at_timestamp"))).scalar()
+
+
 def activity_user_days(events: DataFrame, names: Sequence[str] = P.ACTIVITY_EVENTS,
                        session_event: str = P.SESSION_EVENT) -> DataFrame:
     """Per numeric user id and UTC date: activity events, sessions and session length.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import dates as D
@@ -38,9 +38,12 @@ CATEGORICAL_FEATURES = ("instagram_tier", "cities")
 
 
 def churn_features(members: DataFrame, activity: DataFrame, ledger: DataFrame,
-                   as_of) -> DataFrame:
+                   as_of, log_start: Column | None = None) -> DataFrame:
     """One row per member with a complete first week, its features and, where known, the label.
 
+    Members who registered before ``log_start``, the first date of the event log, have no
+    label: their first days, and perhaps the outcome, were never recorded.
+
     ``members``: ``user_id, registration_date, instagram_tier, cities``;
     ``activity``: per user-day ``user_id, activity_date, events, sessions,
     session_length``; ``ledger``: fee entries with ``user_id, role_type,
@@ -75,6 +78,8 @@ def churn_features(members: DataFrame, activity: DataFrame, ledger: DataFrame,
         .agg(F.count(F.lit(1)).alias("first_week_fee_entries"))
     )
     observable = F.date_add("registration_date", OUTCOME_LAST_DAY) <= F.lit(as_of)
+    if log_start is not None:
+        observable &= F.col("registration_date") >= log_start
     joined = people.join(usage, "user_id", "left").join(fees, "user_id", "left")
     return joined.select(
         F.col("user_id").cast("bigint").alias("user_id"),
@@ -106,6 +111,12 @@ def churn_scores(features: DataFrame, reg_param: float = 0.01, max_iter: int = 1
 
 
 def churn_prediction(members: DataFrame, activity: DataFrame, ledger: DataFrame,
-                     as_of: dt.date | str) -> DataFrame:
-    """Churn probability of each live creator with a complete first week."""
-    return churn_scores(churn_features(members, activity, ledger, as_of))
+                     as_of: dt.date | str, log_start: Column) -> DataFrame:
+    """Churn probability of each live creator with a complete first week.
+
+    It is null for creators who registered before the event log starts, as nothing is
+    known of their first week.
+    """
+    scores = churn_scores(churn_features(members, activity, ledger, as_of, log_start))
+    return scores.withColumn("churn_probability", F.when(
+        F.col("registration_date") >= log_start, F.col("churn_probability")))

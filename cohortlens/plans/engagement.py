@@ -36,21 +36,28 @@ def distinct_account_snapshots(account_snapshots: DataFrame) -> DataFrame:
 
 
 def _matured_pairs_keyed(post_snapshots: DataFrame, account_snapshots: DataFrame,
-                         users: DataFrame, maturity=MATURITY) -> DataFrame:
-    """Matured pairs, keeping the post snapshot's fetch time for coverage checks."""
+                         users: DataFrame, maturity=MATURITY, repeats: bool = False) -> DataFrame:
+    """Matured pairs, keeping the post snapshot's fetch time for coverage checks.
+
+    Posts outside the age window go before anything is shuffled. ``repeats`` keeps the
+    copies of a fetch, which saves two shuffles where only maxima are taken.
+    """
     lo, hi = maturity
     posts = (
-        distinct_post_snapshots(post_snapshots)
+        post_snapshots
         .withColumn("date_post_data", D.utc_date(F.col("created_at")))
         .withColumn("date_posted_day", D.utc_date(F.col("date_posted")))
         .withColumn("post_maturity_days",
                     F.datediff(F.col("date_post_data"), F.col("date_posted_day")))
         .where(F.col("post_maturity_days").between(lo, hi))
     )
+    if not repeats:
+        posts = distinct_post_snapshots(posts)
+        account_snapshots = distinct_account_snapshots(account_snapshots)
     authors = users.select(
         F.col("id").alias("_author"), F.col("tiktok_user_insights_id").alias("_account"),
         L.gender_label(F.col("gender")).alias("gender"), "birthday")
-    accounts = distinct_account_snapshots(account_snapshots).select(
+    accounts = account_snapshots.select(
         F.col("id").alias("_acc_id"),
         F.col("user_id").alias("account_user_id"),
         "handle",
@@ -66,9 +73,12 @@ def _matured_pairs_keyed(post_snapshots: DataFrame, account_snapshots: DataFrame
 
 
 def matured_snapshot_pairs(post_snapshots: DataFrame, account_snapshots: DataFrame,
-                           users: DataFrame, maturity=MATURITY) -> DataFrame:
-    """Post snapshots paired with same-date account snapshots of the author, ages 7 to 90."""
-    pairs = _matured_pairs_keyed(post_snapshots, account_snapshots, users, maturity)
+                           users: DataFrame, maturity=MATURITY, repeats: bool = False) -> DataFrame:
+    """Post snapshots paired with same-date account snapshots of the author, ages 7 to 90.
+
+    With ``repeats``, copies of a fetch give copies of its pairs.
+    """
+    pairs = _matured_pairs_keyed(post_snapshots, account_snapshots, users, maturity, repeats)
     return pairs.select(
         "media_id",
         F.col("account_user_id").alias("user_id"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -101,9 +101,20 @@ def retention_report(users, profile_insights, user_locations, locations, app_eve
                      as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """The cohort retention report from the raw tables."""
     members = creator_population(users, profile_insights, user_locations, locations)
-    # The join with members inside the report keeps only the population, and the
-    # malformed-length check runs on exactly those user-days.
-    return cohort_retention(members, A.activity_user_days(app_events), as_of)
+    # The semi-join moves below the shuffle of events, so that events of other users are
+    # dropped early. The malformed-length check runs on the user-days that the report uses.
+    activity = A.activity_user_days(app_events).join(
+        live_creator_ids(users), "user_id", "left_semi")
+    return cohort_retention(members, activity, as_of)
+
+
+def live_creator_ids(users: DataFrame) -> DataFrame:
+    """``user_id`` of the retention population, from the user table alone."""
+    return users.where(
+        F.col("role_id").isin(*P.CREATOR_ROLES)
+        & F.col("deleted_at").isNull()
+        & ~F.coalesce(F.col("is_test"), F.lit(False))
+    ).select(F.col("id").alias("user_id"))
 
 
 def user_daily_activity(users: DataFrame, app_events: DataFrame) -> DataFrame:
@@ -111,12 +122,7 @@ def user_daily_activity(users: DataFrame, app_events: DataFrame) -> DataFrame:
 
     Fails the run on a session length that is not decimal text.
     """
-    members = users.where(
-        F.col("role_id").isin(*P.CREATOR_ROLES)
-        & F.col("deleted_at").isNull()
-        & ~F.coalesce(F.col("is_test"), F.lit(False))
-    ).select(F.col("id").alias("user_id"))
-    activity = A.population_activity(A.activity_user_days(app_events), members)
+    activity = A.population_activity(A.activity_user_days(app_events), live_creator_ids(users))
     return activity.select(
         "user_id", "activity_date", F.col("events").cast("bigint"),
         F.col("sessions").cast("bigint"), F.col("session_length").cast(X.DECIMAL))
@@ -184,7 +190,8 @@ def ads_per_eligible_user(members: DataFrame, app_events: DataFrame, as_of=P.DEF
     )
 
 
-def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFrame:
+def retention_curve_fit(retention: DataFrame, horizon_days: int = 365,
+                        log_start: Column | None = None) -> DataFrame:
     """Power-law decay ``rate(d) = a * d ** -b`` fitted per follower tier, projected ahead.
 
     Retention is pooled over the cohorts of each tier per day since registration
@@ -194,15 +201,20 @@ def retention_curve_fit(retention: DataFrame, horizon_days: int = 365) -> DataFr
     Days with zero retention cannot enter a log fit and are left out of it (they
     still show as observed zeros). The fit is five sums per tier, so it is one
     partial aggregation with no data beyond the tier's sums reaching a task.
+    A cohort's days before ``log_start``, the first date of the event log, were not
+    observed and count neither as retained nor as eligible.
 
     Output: one row per tier and day, from 1 to ``horizon_days`` after the last observed one, with
     ``instagram_tier, days_since_registered, eligible_users, observed_rate``
     (null where no cohort is old enough), ``fitted_rate``, and the tier's
     ``scale`` (a), ``decay`` (b), ``fit_days`` and ``r_squared`` (in log space).
     """
+    observed = retention.where(F.col("days_since_registered") >= 1)
+    if log_start is not None:
+        observed = observed.where(
+            F.date_add("registration_date", F.col("days_since_registered")) >= log_start)
     pooled = (
-        retention.where(F.col("days_since_registered") >= 1)
-        .groupBy(F.col("eligible_instagram_tier").alias("instagram_tier"),
+        observed.groupBy(F.col("eligible_instagram_tier").alias("instagram_tier"),
                  "days_since_registered")
         .agg(F.sum("retained_users").alias("retained"), F.sum("eligible_users").alias("eligible"))
         .withColumn("rate", F.try_divide(F.col("retained").cast("double"), F.col("eligible")))

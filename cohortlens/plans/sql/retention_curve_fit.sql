@@ -1,6 +1,7 @@
 -- Power-law retention decay rate(d) = scale * d^-decay per follower tier: a least-squares
 -- line through (ln d, ln rate) over days d >= 1 with some retention, each day weighted by
--- its eligible users, projected over days 1..365.
+-- its eligible users, projected to 365 days past the last observed one. Days of a cohort
+-- before the first date of the event log were not observed and are left out.
 WITH r AS (
   WITH home AS (
     SELECT user_id, MAX(location_id) AS location_id
@@ -65,6 +66,8 @@ WITH r AS (
   SELECT eligible_instagram_tier AS tier, days_since_registered AS d,
          SUM(retained_users) AS k, SUM(eligible_users) AS e
   FROM r WHERE days_since_registered >= 1
+    AND registration_date + days_since_registered >= (
+      SELECT MIN(CAST(timezone('UTC', created_at_timestamp) AS DATE)) FROM app_events)
   GROUP BY eligible_instagram_tier, days_since_registered
 ), pts AS (
   SELECT tier, d, e, CAST(k AS DOUBLE) / e AS rate FROM pooled

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from cohortlens.plans.churn import NUMERIC_FEATURES, churn_features, churn_scores
+from pyspark.sql import functions as F
+
+from cohortlens.plans.churn import (
+    NUMERIC_FEATURES, churn_features, churn_prediction, churn_scores)
 
 AS_OF = dt.date(2024, 6, 30)
 MEMBERS = "user_id bigint, registration_date date, instagram_tier string, cities string"
@@ -52,6 +55,16 @@ def test_first_week_features_and_labels(spark):
     assert rows[3]["churned"] is None and rows[3]["first_week_events"] == 4.0
 
 
+def test_creators_from_before_the_log_have_no_label(spark):
+    members = spark.createDataFrame(
+        [(1, dt.date(2023, 12, 31), "Micro", "Berlin"), (2, day(0), "Micro", "Berlin")], MEMBERS)
+    nothing = spark.createDataFrame([], ACTIVITY), spark.createDataFrame([], LEDGER)
+    rows = churn_features(members, *nothing, AS_OF, F.lit(day(0))).collect()
+    assert {r["user_id"]: r["churned"] for r in rows} == {1: None, 2: True}
+    scored = churn_prediction(members, *nothing, AS_OF, F.lit(day(0))).collect()
+    assert {r["user_id"]: r["split"] for r in scored}[1] == "score"
+
+
 def test_holdout_auc_on_a_planted_rule(spark):
     rng = random.Random(7)
     rows = []

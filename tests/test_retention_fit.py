@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortlens import jobs as J
 from cohortlens.plans.retention import retention_curve_fit
@@ -31,7 +32,8 @@ def test_recovers_an_exact_power_law(spark):
     by = {}
     for r in out:
         by.setdefault(r["instagram_tier"], []).append(r)
-    assert {k: len(v) for k, v in by.items()} == {"micro": 60, "macro": 60, None: 60}
+    # All observed days and 60 more: 40, 40 and 3 days were observed.
+    assert {k: len(v) for k, v in by.items()} == {"micro": 100, "macro": 100, None: 63}
     for tier, a, b in (("micro", 0.6, 0.5), ("macro", 0.8, 0.3)):
         first = by[tier][0]
         assert math.isclose(first["scale"], a, rel_tol=1e-4)
@@ -47,11 +49,29 @@ def test_recovers_an_exact_power_law(spark):
     assert [r["observed_rate"] for r in none_rows[:3]] == [0.0, 0.0, 0.0]
 
 
+def test_days_before_the_log_are_not_observed(spark):
+    log_start = dt.date(2024, 1, 11)
+    rows = []
+    for reg in (dt.date(2024, 1, 1), dt.date(2024, 1, 11)):
+        for day in range(0, 41):
+            seen = reg + dt.timedelta(days=day) >= log_start
+            rows.append((reg, day, "micro", "x", round(10**7 * 0.6 * max(day, 1) ** -0.5) * seen, 10**7))
+    out = retention_curve_fit(spark.createDataFrame(rows, SCHEMA), 5, F.lit(log_start)).collect()
+    assert len(out) == 45
+    assert math.isclose(out[0]["scale"], 0.6, rel_tol=1e-4)
+    assert math.isclose(out[0]["decay"], 0.5, rel_tol=1e-4)
+    eligible = {r["days_since_registered"]: r["eligible_users"] for r in out}
+    assert (eligible[9], eligible[10], eligible[41]) == (10**7, 2 * 10**7, 0)
+
+
 def test_matches_weighted_polyfit_on_sample_tables(spark, medium_dir):
     curve = J.cohort_retention(spark, medium_dir).collect()
+    events = spark.read.parquet(f"{medium_dir}/app_events.parquet")
+    log_start = events.select(F.to_date(F.min("created_at_timestamp"))).first()[0]
     pooled = {}
     for r in curve:
-        if r["days_since_registered"] >= 1:
+        date = r["registration_date"] + dt.timedelta(days=r["days_since_registered"])
+        if r["days_since_registered"] >= 1 and date >= log_start:
             key = (r["eligible_instagram_tier"], r["days_since_registered"])
             kept, size = pooled.get(key, (0, 0))
             pooled[key] = (kept + r["retained_users"], size + r["eligible_users"])
