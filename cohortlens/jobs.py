@@ -10,6 +10,7 @@ be passed as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens import presets as P
 from cohortlens.operators import activity as A
@@ -553,7 +554,8 @@ def creator_clustering(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
 def response_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that a creator answers a brand's first move, per deal thread."""
     t = _tables(spark, base_dir)
-    return RM.response_likelihood_model(_responses(t), _segments(t), _ledger(t))
+    log_end = t.app_events.select(F.max("created_at_timestamp")).scalar()
+    return RM.response_likelihood_model(_responses(t), _segments(t), _ledger(t), log_end)
 
 
 def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -563,6 +565,6 @@ def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "P", "A", "CH", "CL", "EM", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
+    "annotations", "DataFrame", "SparkSession", "F", "P", "A", "CH", "CL", "EM", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
     "table_path", "Tables",
     "prepare_session"}]

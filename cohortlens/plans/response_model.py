@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import parsing as X
@@ -30,18 +30,29 @@ from cohortlens.plans import modeling as M
 from cohortlens.plans.responsiveness import ANSWERED
 from cohortlens.session import checkpoint_dir
 
+# Days after which a thread without an answer counts as unanswered.
+REPLY_DAYS = 7
 NUMERIC_FEATURES = ("account_age_days", "prior_fee_entries", "hour_sin", "hour_cos")
 CATEGORICAL_FEATURES = ("first_event", "weekday", "instagram_tier", "role_type", "countries",
                         "cities")
 
 
-def response_features(responses: DataFrame, segments: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per thread with a creator: features and the ``answered`` label."""
+def response_features(responses: DataFrame, segments: DataFrame, ledger: DataFrame,
+                      log_end: Column | None = None) -> DataFrame:
+    """One row per thread with a creator: features and the ``answered`` label.
+
+    Where the first move names no creator, the report gives the brand in their place; such
+    a thread's creator features are unknown. Threads begun in the last ``REPLY_DAYS`` days
+    before ``log_end`` have no label, as an answer may still come.
+    """
+    answered = F.col("influencer_response_status") == ANSWERED
+    if log_end is not None:
+        answered = F.when(
+            F.col("first_event_time") < log_end - F.make_dt_interval(F.lit(REPLY_DAYS)), answered)
     threads = responses.select(
         "event_prop_lwt_id",
         X.whole_id_of(F.col("creator_id")).alias("user_id"),
-        "first_event", "first_event_time", "countries", "cities",
-        (F.col("influencer_response_status") == ANSWERED).alias("answered"),
+        "first_event", "first_event_time", "countries", "cities", answered.alias("answered"),
     ).where(F.col("user_id").isNotNull() & F.col("first_event_time").isNotNull())
     keyed = threads.withColumn("month", F.trunc(F.to_date("first_event_time"), "month"))
     monthly = (ledger.where(F.col("role_type") == "creator")
@@ -67,6 +78,11 @@ def response_features(responses: DataFrame, segments: DataFrame, ledger: DataFra
     )
     seg = segments.select("user_id", "instagram_tier", "role_type",
                           F.col("registration_date"))
+    is_creator = F.coalesce(F.col("role_type") != "brand", F.lit(True))
+
+    def known(name: str) -> Column:
+        return F.coalesce(F.when(is_creator, F.col(name)), F.lit("unknown")).alias(name)
+
     hour = F.hour("first_event_time").cast("double") * F.lit(2.0 * math.pi / 24.0)
     return (
         threads.join(seg, "user_id", "left")
@@ -74,12 +90,9 @@ def response_features(responses: DataFrame, segments: DataFrame, ledger: DataFra
             "event_prop_lwt_id", F.col("user_id").cast("bigint").alias("user_id"),
             F.coalesce("first_event", F.lit("unknown")).alias("first_event"),
             F.date_format("first_event_time", "E").alias("weekday"),
-            F.coalesce("instagram_tier", F.lit("unknown")).alias("instagram_tier"),
-            F.coalesce("role_type", F.lit("unknown")).alias("role_type"),
-            F.coalesce("countries", F.lit("unknown")).alias("countries"),
-            F.coalesce("cities", F.lit("unknown")).alias("cities"),
-            F.greatest(F.lit(0), F.coalesce(
-                F.datediff(F.to_date("first_event_time"), "registration_date"), F.lit(0)))
+            *[known(name) for name in ("instagram_tier", "role_type", "countries", "cities")],
+            F.greatest(F.lit(0), F.coalesce(F.when(is_creator, F.datediff(
+                F.to_date("first_event_time"), "registration_date")), F.lit(0)))
             .cast("double").alias("account_age_days"),
             F.coalesce("prior_fee_entries", F.lit(0)).cast("double").alias("prior_fee_entries"),
             F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"),
@@ -97,7 +110,7 @@ def response_scores(features: DataFrame, reg_param: float = 0.01) -> DataFrame:
                           "response_probability", reg_param)
 
 
-def response_likelihood_model(responses: DataFrame, segments: DataFrame,
-                              ledger: DataFrame) -> DataFrame:
+def response_likelihood_model(responses: DataFrame, segments: DataFrame, ledger: DataFrame,
+                              log_end: Column | None = None) -> DataFrame:
     """Answer probability of every deal thread with a creator."""
-    return response_scores(response_features(responses, segments, ledger))
+    return response_scores(response_features(responses, segments, ledger, log_end))

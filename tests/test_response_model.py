@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cohortlens.plans.response_model import response_features, response_scores
 
 UTC = dt.timezone.utc
@@ -49,6 +51,21 @@ def test_prior_fees_count_only_earlier_months(spark):
     assert rows["t2"]["weekday"] == "Thu"
 
 
+def test_brands_are_no_creators_and_late_threads_have_no_label(spark):
+    responses = spark.createDataFrame([
+        ("t1", Decimal(7), "OFFER", when(2024, 3, 10), "USA", "NYC", "No answer"),
+        ("t2", Decimal(9), "OFFER", when(2024, 3, 28), "USA", "NYC", "No answer"),
+    ], RESPONSES)
+    segments = spark.createDataFrame([(7, "Micro", "brand", dt.date(2024, 3, 1)),
+                                      (9, "Micro", "creator", dt.date(2024, 3, 1))], SEGMENTS)
+    rows = response_features(responses, segments, spark.createDataFrame([], LEDGER),
+                             F.lit(when(2024, 3, 31))).orderBy("event_prop_lwt_id").collect()
+    found = [(r["instagram_tier"], r["role_type"], r["cities"], r["account_age_days"],
+              r["answered"]) for r in rows]
+    assert found == [("unknown", "unknown", "unknown", 0.0, False),
+                     ("Micro", "creator", "NYC", 27.0, None)]
+
+
 FEATURES = ("event_prop_lwt_id string, user_id bigint, first_event string, weekday string, "
             "instagram_tier string, role_type string, countries string, cities string, "
             "account_age_days double, prior_fee_entries double, hour_sin double, "
