@@ -114,9 +114,7 @@ def churn_prediction(members: DataFrame, activity: DataFrame, ledger: DataFrame,
                      as_of: dt.date | str, log_start: Column) -> DataFrame:
     """Churn probability of each live creator with a complete first week.
 
-    It is null for creators who registered before the event log starts, as nothing is
-    known of their first week.
+    Creators who registered before the event log starts are scored by what it recorded of
+    their first week, which may be nothing; they have no part in the fit.
     """
-    scores = churn_scores(churn_features(members, activity, ledger, as_of, log_start))
-    return scores.withColumn("churn_probability", F.when(
-        F.col("registration_date") >= log_start, F.col("churn_probability")))
+    return churn_scores(churn_features(members, activity, ledger, as_of, log_start))
