@@ -2,17 +2,19 @@
 
 Three formats are always reported: values assigned to a name like ``password``, access key
 ids, and long hexadecimal strings. Other long strings are judged by two first-order Markov
-models of characters. One is trained on the random strings that the formats found, the
-other on ordinary identifiers, that is, long runs of letters in a single case. A string counts as
-a secret if its average log-likelihood ratio per character is high enough.
+models of characters. In random strings each character of an alphabet follows any other
+equally often, so that model needs no training. The other is trained on all words and
+identifiers of usual length in the texts, and on common parts of identifiers. A string counts
+as a secret if its average log-likelihood ratio per character is high enough.
 
 Everything is built-in Spark expressions. The character pair counts cover every document,
-but there are at most as many as pairs of characters, so the log ratios travel as a literal map.
+but there are at most as many as pairs of characters, so the model travels as a literal array.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,43 +29,107 @@ HEX = r"[0-9a-f]{16,}"
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 #: Shortest value of an assignment that counts.
 LEAST_VALUE = 12
-#: Strings that the character models judge.
+#: Strings that the character models judge, if they have a letter.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 #: The characters of such strings.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Smaller alphabets that keys are written in, and their numbers of characters.
+ALPHABETS = {"^([0-9a-f]+|[0-9A-F]+)$": 16, "^[A-Z2-7]+$": 32, "^([0-9a-z]+|[0-9A-Z]+)$": 36}
+BASE64 = 64
+#: Common parts of identifiers, so that the ordinary model also holds for small tables.
+PARTS = """
+about access account action active add address admin all amount and app archive array article
+async auth available back base before block body buffer build button by cache call card case
+change channel check child class click client close code color column comment common component
+config connect content context control copy core count create current data date day default
+delete description detail device dialog dir disable display document domain down download edit
+element email enable end entry error event example exception export extension factory failed
+feature field file filter find first flag folder for form format from function get global group
+handler has hash header height help history home host html icon image import in index info init
+input insert instance interface internal invalid is item job json key label language last layout
+length level library light line link list load local location lock log login main manager map
+mark match max media member menu message method min missing mobile mode model module month move
+name native network new next no node not notification null number object of off old on open
+operation option order output owner package page panel parameter parent parse password path
+payment permission phone player point policy position post prefix preview previous price private
+process product profile project property provider public query queue quick range read record
+reference register release remove render report request require reset resource response result
+return right role root row rule run sample save schedule schema scope screen script search
+section security select send sequence server service session set setting shared show simple size
+sort source space stack start state static status step stop storage store stream string style
+sub submit success summary support switch system table tag target task template test text theme
+thread time title to token tool top total track transaction transfer tree trigger type undefined
+under unique unit unknown up update upload url use user util valid value variable version video
+view visible warning web week widget width window with work write year
+"""
+#: Each counts as much as this many words of the texts.
+PART_WEIGHT = 100
+#: Log-likelihood ratio from which a string is a secret. Set on keys drawn from each alphabet and
+#: on program identifiers and web paths, none of which the models had seen.
+THRESHOLD = 0.8
 
 
-def _pairs(token: Column) -> Column:
-    """Each two neighbouring characters of a string."""
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: F.substr(token, i, F.lit(2)))
-
-
-def _log_ratios(tokens: DataFrame) -> dict[str, float]:
-    """Log-likelihood ratio, random over ordinary, of each step from one character to the next.
+def _word_pairs(docs: DataFrame) -> Counter[str]:
+    """In how many distinct words each two neighbouring characters stand.
 
-    ``tokens`` has ``token, random`` (null: unknown). Steps are smoothed by one count each.
+    Blanks stand for the start and the end of a word. Words are shorter than the strings to be
+    judged, and what the known formats match is left out.
     """
-    counts = (
-        tokens.where("random is not null")
-        .select("random", F.explode(_pairs(F.col("token"))).alias("pair"))
-        .groupBy("random", "pair").count().collect()  # at most 2 * len(ALPHABET) ** 2 rows
-    )
-    seen = {(r["random"], r["pair"]): r["count"] for r in counts}
-    if {r["random"] for r in counts} != {True, False}:
-        return {}
-    leaving: dict[tuple[bool, str], int] = {}
-    for (random, pair), n in seen.items():
-        leaving[random, pair[0]] = leaving.get((random, pair[0]), 0) + n
+    plain = F.regexp_replace("text", "|".join((ASSIGN, ACCESS, HEX)), " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(plain, "[^A-Za-z0-9+/_-]+"))).alias("word"))
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(2)))
+    counts = words.where(F.length("word").between(1, 19)).distinct().select(
+        F.explode(pairs).alias("pair")).groupBy("pair").count()
+    return Counter({r["pair"]: r["count"] for r in counts.collect()})  # at most 67 ** 2 rows
 
-    def log(random: bool, pair: str) -> float:
-        total = leaving.get((random, pair[0]), 0) + len(ALPHABET)
-        return math.log((seen.get((random, pair), 0) + 1) / total)
 
-    return {a + b: round(log(True, a + b) - log(False, a + b), 4) for a in ALPHABET for b in ALPHABET}
+def ordinary_costs(pairs: Counter[str]) -> list[float]:
+    """Negative log-likelihood of each step between two characters in ordinary identifiers.
+
+    ``pairs`` counts pairs in words, with blanks around each. Identifiers join words by a sign,
+    by a capital or by nothing, equally often; they are written as they are, capitalised or in
+    capitals. Steps are smoothed by one count each. The order is that of ``ALPHABET``, twice.
+    """
+    parts = Counter(f" {word} "[i:i + 2] for word in PARTS.split() for i in range(len(word) + 1))
+    pairs = pairs + Counter({pair: n * PART_WEIGHT for pair, n in parts.items()})
+    starts = {p[1]: n for p, n in pairs.items() if p[0] == " "}
+    ends = {p[0]: n for p, n in pairs.items() if p[1] == " "}
+    steps = Counter({p: float(n) for p, n in pairs.items() if " " not in p})
+    words, share = sum(starts.values()), 1 / 5
+    for sign in "_-/":
+        steps.update({last + sign: n * share for last, n in ends.items()})
+        steps.update({sign + first: n * share for first, n in starts.items()})
+    for last, n in ends.items():
+        for first, m in starts.items():
+            steps[last + first] += n * m / words * share
+            steps[last + first.upper()] += n * m / words * share
+    written: Counter[str] = Counter()
+    for pair, n in steps.items():
+        for form in {pair, pair[0].upper() + pair[1], pair.upper()}:
+            written[form] += n
+    leaving: Counter[str] = Counter()
+    for pair, n in written.items():
+        leaving[pair[0]] += n
+    return [round(math.log((leaving[a] + len(ALPHABET)) / (written[a + b] + 1)), 4)
+            for a in ALPHABET for b in ALPHABET]
+
+
+def _log_ratio(token: Column, costs: list[float]) -> Column:
+    """Log-likelihood ratio per step, random over ordinary, in the smallest alphabet that fits."""
+    table = F.lit(costs)
+    place = lambda i: F.position(F.substr(token, i, F.lit(1)), F.lit(ALPHABET))
+    total = F.aggregate(
+        F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
+        lambda total, i: total + F.get(table, (place(i) - 1) * len(ALPHABET) + place(i + 1) - 1))
+    random = F.lit(math.log(BASE64))
+    for pattern, characters in reversed(ALPHABETS.items()):
+        random = F.when(token.rlike(pattern), math.log(characters)).otherwise(random)
+    return total / (F.length(token) - 1) - random
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 threshold: float = 1.0, carried: tuple[str, ...] = ()) -> DataFrame:
+                 threshold: float = THRESHOLD, carried: tuple[str, ...] = ()) -> DataFrame:
     """Spans of secrets in each whole text.
 
     Returns ``doc_id``, ``base`` (spans of the known formats) and ``added`` (strings that the
@@ -82,26 +148,12 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = found.withColumn("assign", F.filter("assign", lambda s: F.length(value(s)) >= LEAST_VALUE))
     base = F.array_sort(F.concat(*[of_kind(F.col(k), k, i) for i, k in enumerate(KINDS)]))
     inside = lambda s: F.exists("base", lambda b: (s["start"] < b["end"]) & (s["end"] > b["start"]))
-    # Ordinary identifiers are plentiful and need no positions: their character pairs do.
-    plain = lambda s: s["match"].rlike("^([a-z]+|[A-Z]+|[A-Z][a-z]+)$")
     found = stored(
         found.withColumn("base", base)
-        .withColumn("random", F.filter("token", inside))
-        .withColumn("plain", F.filter("token", lambda s: plain(s) & ~inside(s)))
-        .withColumn("open", F.filter("token", lambda s: ~plain(s) & ~inside(s)))
-        .select("doc_id", "row", "base", "open", F.col("random.match").alias("random"),
-                F.col("plain.match").alias("plain")),
-        "secret-candidates")
-    ratios = _log_ratios(
-        found.select(F.explode("random").alias("token"), F.lit(True).alias("random")).unionByName(
-            found.select(F.explode("plain").alias("token"), F.lit(False).alias("random"))))
-    added = F.filter("open", lambda s: F.lit(False))
-    if ratios:
-        table = F.map_from_arrays(F.lit(list(ratios)), F.lit(list(ratios.values())))
-        average = lambda s: F.aggregate(
-            _pairs(s["match"]), F.lit(0.0), lambda total, pair: total + F.coalesce(table[pair], F.lit(0.0))
-        ) / (F.length(s["match"]) - 1)
-        added = F.filter("open", lambda s: s["match"].rlike("[0-9]") & (average(s) >= threshold))
+        .withColumn("open", F.filter("token", lambda s: s["match"].rlike("[A-Za-z]") & ~inside(s)))
+        .select("doc_id", "row", "base", "open"), "secret-candidates")
+    costs = ordinary_costs(_word_pairs(docs.select(F.col(text).alias("text"))))
+    added = F.filter("open", lambda s: _log_ratio(s["match"], costs) >= threshold)
     found = found.select("doc_id", "base", of_kind(added, "random", len(KINDS)).alias("added"), "row")
     return found if carried else found.drop("row")
 
