@@ -4,18 +4,17 @@ Entropy balancing gives each document the rate at which it should be repeated so
 every source reaches its target while the rates stay as close to one as they can. The
 rates are exponentially tilted, ``exp(tilt)``, and the tilts solve a convex dual by Newton's
 method, which runs as a column expression for all sources at once. Rates are then
-rounded to whole copies: a document gets the whole part, and the first of its source in a
-fixed random order get one more, up to the target. At last a few single copies are added or
-taken back where that brings a source closer.
+rounded to whole copies, the longest documents of a source first. What rounding adds or
+leaves out there is made up for by all shorter ones, so that a source ends up within a short
+document's size of its target. Among documents of one size a fixed random order decides.
 
 Everything is built-in Spark expressions over a table of sizes; texts are read once. A
-source that holds most of the documents is cut into slices, whose running totals continue
-from one to the next.
+source is rounded over its distinct sizes, which are few however many documents it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import position_in_group
@@ -24,11 +23,7 @@ from cohortlens.session import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: No document is taken more often than this.
 MOST_COPIES = 3
-#: Parts of a source that are summed up on their own.
-SLICES = 1024
 NEWTON_STEPS = 60
-#: Single copies by which each source may still be corrected.
-CORRECTIONS = 4
 
 
 def source_targets(sizes: DataFrame, most: float = MOST_COPIES) -> DataFrame:
@@ -70,22 +65,38 @@ def _same(left: DataFrame, right: DataFrame, name: str = "source") -> DataFrame:
     return left.join(right, F.col(name).eqNullSafe(F.col("_right"))).drop("_right")
 
 
-def _corrected(taken: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add or take back one copy per source where that brings its total closest to the target."""
-    totals = taken.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("total"))
-    gap = _same(sources, totals).select("source", (F.col("target") - F.col("total")).alias("gap"))
-    gap = stored(gap, "mixing-gaps")
-    step = F.when(F.col("gap") > 0, 1).otherwise(-1)
-    left = F.abs(F.col("gap") - step * F.col("size"))
-    choice = (
-        _same(taken, gap)
-        .where((F.col("copies") + step).between(0, MOST_COPIES) & (left < F.abs("gap")))
-        .groupBy("source")
-        .agg(F.min(F.struct(left.alias("left"), "order", "row", step.alias("step"))).alias("best"))
-        .select(F.col("best.row").alias("row"), F.col("best.step").alias("step"))
-    )
-    changed = taken.join(choice, "row", "left")
-    return changed.withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0))).drop("step")
+def _copies_by_size(sources: DataFrame) -> DataFrame:
+    """Share out whole copies among the sizes of each source, from the longest down.
+
+    ``sources`` has ``source_size, rate`` and ``sizes``, an array of ``size, n`` (documents of that
+    size), longest first. Each size gets the copies that are nearest to its even share of the
+    words still wanted, unless shorter documents could then not make up the rest. Replaces
+    ``sizes`` by the columns ``size, n`` and ``given``, the copies of all ``n`` together.
+    """
+    def copies(state: Column, c: Column) -> Column:
+        size, n, wanted = c["size"], c["n"], state["wanted"]
+        shorter = MOST_COPIES * (state["left"] - size * n)  # words that these can give at most
+        most, least = F.floor(wanted / size), F.ceil((wanted - shorter) / size)
+        even = F.round(n * wanted / state["left"]).cast("long")
+        nearer = F.when(wanted - shorter - most * size <= least * size - wanted, most).otherwise(least)
+        fitting = F.when(least <= most, F.greatest(least, F.least(most, even))).otherwise(nearer)
+        chosen = F.when(size > 0, fitting).otherwise(F.round(n * F.col("rate")).cast("long"))
+        return F.greatest(F.lit(0), F.least(MOST_COPIES * n, chosen))
+
+    def step(state: Column, c: Column) -> Column:
+        # The copies are bound to a name, as an array of one, since both fields need them.
+        return F.get(F.transform(F.array(copies(state, c)), lambda given: F.struct(
+            (state["wanted"] - given * c["size"]).alias("wanted"),
+            (state["left"] - c["size"] * c["n"]).alias("left"),
+            F.concat(state["done"], F.array(F.struct(
+                c["size"].alias("size"), c["n"].alias("n"), given.alias("given")))).alias("done"))), F.lit(0))
+
+    start = F.struct(
+        (F.col("rate") * F.col("source_size")).alias("wanted"), F.col("source_size").alias("left"),
+        F.expr("cast(array() as array<struct<size: bigint, n: bigint, given: bigint>>)").alias("done"))
+    done = F.aggregate("sizes", start, step, lambda state: state["done"])
+    return sources.withColumn("done", done).select(
+        *[c for c in sources.columns if c != "sizes"], F.inline("done"))
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, doc_id: str = "doc_id",
@@ -105,31 +116,23 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, doc_id: str =
     sized = stored(
         sized.withColumn("order", F.xxhash64("doc_id", F.lit("mix")))
         .withColumn("row", F.monotonically_increasing_id()), "document-sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
+    sources = stored(sizes.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("n")).alias("source_size"),
+        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes")), "source-sizes")
     if targets is None:
-        sources = source_targets(sources)
+        sources = _same(sources, source_targets(sources.select("source", "source_size")).select(
+            "source", "target"))
     else:
         sources = _same(sources, targets.select("source", F.col("target").cast("double"))).withColumn(
             "target", F.least("target", F.col("source_size") * float(MOST_COPIES)))
-    sources = stored(sources.withColumn(
-        "rate", F.round(balanced_rate(F.col("source_size"), F.col("target")), 12)), "source-rates")
-
-    sliced = sized.withColumn("slice", F.pmod(F.shiftright("order", 20), F.lit(SLICES)))
-    earlier = Window.partitionBy("source").orderBy("slice")
-    slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("in_slice")).withColumn(
-        "before", F.sum("in_slice").over(earlier) - F.col("in_slice"))
-    slices = stored(slices.select(F.col("source").alias("_source"), F.col("slice").alias("_slice"),
-                                  "before"), "source-slices")
-    within = Window.partitionBy("source", "slice").orderBy("order", "size", "row")
-    middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
-    whole = F.floor("rate")
-    taken = (
-        _same(sliced.join(slices, F.col("source").eqNullSafe(F.col("_source"))
-                          & (F.col("slice") == F.col("_slice"))), sources)
-        .withColumn("copies", (whole + (
-            middle <= (F.col("rate") - whole) * F.col("source_size")).cast("int")).cast("int"))
-        .select("doc_id", "source", "size", "order", "row", "source_size", "target", "copies")
-    )
-    for _ in range(CORRECTIONS):
-        taken = _corrected(stored(taken, "mixing-copies"), sources)
-    return taken.drop("order", "row")
+    sources = sources.withColumn(
+        "rate", F.round(balanced_rate(F.col("source_size"), F.col("target")), 12))
+    given = stored(_copies_by_size(sources).select(
+        F.monotonically_increasing_id().alias("group"), F.col("source").alias("_source"),
+        F.col("size").alias("_size"), "source_size", "target", "n", "given"), "source-copies")
+    grouped = sized.join(given, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+    ranked = position_in_group(grouped.drop("_source", "_size"), "group", ["order", "row"])
+    copies = F.expr("given div n") + (F.col("position") <= F.col("given") % F.col("n")).cast("int")
+    return ranked.select("doc_id", "source", "size", "source_size", "target",
+                         copies.cast("int").alias("copies"))
