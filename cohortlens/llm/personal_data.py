@@ -3,15 +3,16 @@
 E-mail and IP addresses, card and phone numbers in their strict formats are always
 reported. Other candidates (national phone numbers, spelled-out e-mail addresses,
 identity numbers, account numbers) are judged by weak supervision. Labelers of three
-kinds vote on each candidate and on each strict match:
+kinds vote on each candidate:
 
 * regular expressions: the candidate has the full shape of its kind;
 * gazetteers: a mail provider's or country's known part occurs in it;
 * context: the words just before it announce, or deny, personal data.
 
 Expectation-maximisation estimates how reliable each labeler is and how likely each
-pattern of votes means personal data, without any labelled text. A logistic classifier over the
-votes, fitted to these probabilities, decides.
+pattern of votes means personal data, without any labelled text. Strict matches have no say in
+this: they are personal data whatever their context, and would vouch for any candidate. A
+logistic classifier over the votes, fitted to these probabilities, decides.
 
 Everything is built-in Spark expressions. There are at most ``2 ** labelers`` patterns of
 votes, and only their counts reach the driver.
@@ -54,7 +55,12 @@ COUNTRIES = "AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE"
 ANNOUNCE = r"(?i)(phone|tel|call|mobile|fax|mail|contact|reach|card|ssn|social|iban|account|name)"
 DENY = r"(?i)(order|version|invoice|part|model|serial|isbn|item|ref|page)"
 CONTEXT = 24
-LABELERS = ("shape", "gazetteer", "announced", "not_denied")
+#: Labelers, and how often each is taken to vote for personal data and for other candidates before
+#: any are seen. All candidates have nearly the right shape, so that says little; context says most.
+LABELERS = {"shape": (0.95, 0.8), "gazetteer": (0.9, 0.6), "announced": (0.6, 0.1), "not_denied": (0.9, 0.4)}
+#: These assumptions weigh twice as much as all candidates, and as this many at least.
+LEAST_WEIGHT = 20
+PATTERNS = ["".join(p) for p in product("01", repeat=len(LABELERS))]
 
 
 def _digits(match: Column) -> Column:
@@ -102,11 +108,12 @@ def estimate(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
     """Probability of personal data by pattern of votes, by expectation-maximisation.
 
     ``counts`` says how often each pattern occurs. The labelers are taken to err
-    independently. Each starts at 80 % reliability, and one of each outcome is added to what it
-    is estimated from, so that none becomes certain.
+    independently. Estimates lie between what ``LABELERS`` assumes, with a share of one half, and
+    what the candidates say, so that a corpus with one sort of candidates can't turn votes around.
     """
     n = len(LABELERS)
-    share, right, wrong = 0.5, [0.8] * n, [0.2] * n  # votes for 1 if it is, or isn't, personal
+    assumed = list(LABELERS.values())
+    share, right, wrong = 0.5, [r for r, _ in assumed], [w for _, w in assumed]
 
     def belief(pattern: str) -> float:
         yes, no = share, 1 - share
@@ -119,30 +126,43 @@ def estimate(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
         beliefs = {p: belief(p) for p in counts}
         yes = sum(c * beliefs[p] for p, c in counts.items())
         no = sum(counts.values()) - yes
-        share = (yes + 1) / (yes + no + 2)
-        for i in range(n):
+        weight = max(LEAST_WEIGHT, 2 * (yes + no))
+        share = (yes + weight / 2) / (yes + no + weight)
+        for i, (r, w) in enumerate(assumed):
             votes = [(c, beliefs[p]) for p, c in counts.items() if p[i] == "1"]
-            right[i] = (sum(c * b for c, b in votes) + 4) / (yes + 5)
-            wrong[i] = (sum(c * (1 - b) for c, b in votes) + 1) / (no + 5)
-    return {"".join(p): belief("".join(p)) for p in product("01", repeat=n)}
+            right[i] = (sum(c * b for c, b in votes) + weight * r) / (yes + weight)
+            wrong[i] = (sum(c * (1 - b) for c, b in votes) + weight * w) / (no + weight)
+    return {p: belief(p) for p in PATTERNS}
 
 
 def fit_classifier(counts: dict[str, int], beliefs: dict[str, float],
-                   rounds: int = 500) -> tuple[float, list[float]]:
-    """Logistic regression of the beliefs on the votes: intercept and weight of each labeler."""
+                   rounds: int = 5000) -> tuple[float, list[float]]:
+    """Logistic regression of the beliefs on the votes: intercept and weight of each labeler.
+
+    Patterns without candidates count too, half of the total weight being spread over all.
+    """
     weights = [0.0] * (len(LABELERS) + 1)
-    total = sum(counts.values()) or 1
+    total = sum(counts.values())
+    shares = {p: (counts.get(p, 0) / total if total else 1 / len(PATTERNS)) / 2 + 0.5 / len(PATTERNS)
+              for p in PATTERNS}
     for _ in range(rounds):
-        slope = [0.01 * w for w in weights]
-        for pattern, count in counts.items():
+        slope = [0.0001 * w for w in weights]
+        for pattern, part in shares.items():
             x = [1.0, *map(float, pattern)]
             p = 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, x))))
             for i, v in enumerate(x):
-                slope[i] += count / total * (p - beliefs[pattern]) * v
+                slope[i] += part * (p - beliefs[pattern]) * v
         weights = [w - s for w, s in zip(weights, slope)]
     return weights[0], weights[1:]
 
 
+def accepted_patterns(counts: dict[str, int], threshold: float = 0.5) -> list[str]:
+    """Patterns of votes that the classifier takes for personal data."""
+    intercept, weights = fit_classifier(counts, estimate(counts))
+    return [p for p in PATTERNS if 1 / (1 + math.exp(-intercept - sum(
+        w for w, v in zip(weights, p) if v == "1"))) >= threshold]
+
+
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        threshold: float = 0.5) -> DataFrame:
     """Spans of personal data in each whole text.
@@ -168,16 +188,12 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     free = lambda s: ~F.exists("base", lambda b: (s["start"] < b["end"]) & (s["end"] > b["start"]))
     found = stored(
         found.withColumn("base", base).withColumn("weak", F.filter(weak, free)).select(
-            "doc_id", "base", "weak", F.transform("base", _votes).alias("base_votes"),
-            F.transform("weak", _votes).alias("weak_votes")),
+            "doc_id", "base", "weak", F.transform("weak", _votes).alias("weak_votes")),
         "personal-data-candidates")
     counts = {r["votes"]: r["count"] for r in found.select(
-        F.explode(F.concat("base_votes", "weak_votes")).alias("votes")).groupBy("votes").count()
+        F.explode("weak_votes").alias("votes")).groupBy("votes").count()
         .collect()}  # at most 2 ** len(LABELERS) rows
-    intercept, weights = fit_classifier(counts, estimate(counts))
-    accepted = [p for p in map("".join, product("01", repeat=len(LABELERS)))
-                if 1 / (1 + math.exp(-intercept - sum(
-                    w for w, v in zip(weights, p) if v == "1"))) >= threshold]
+    accepted = accepted_patterns(counts, threshold)
     added = F.transform(
         F.filter(F.arrays_zip("weak", "weak_votes"), lambda s: s["weak_votes"].isin(accepted)),
         lambda s: s["weak"])
