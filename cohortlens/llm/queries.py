@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import decode_ids, encode_by_ranks, encode_texts, load_bpe
 from cohortlens.llm.cover_tree import top_inner_products
+from cohortlens.llm.exact_duplicates import exact_duplicate_groups
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.near_vectors import linked_vectors
@@ -135,3 +136,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(read(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with the same text; the largest id of each is kept."""
+    return exact_duplicate_groups(read(spark, base_dir, "documents"))
