@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.bpe import decode_ids, encode_by_ranks, encode_texts, load_bpe
 from cohortlens.llm.cover_tree import top_inner_products
 from cohortlens.llm.exact_duplicates import exact_duplicate_groups
+from cohortlens.llm.lexical_search import ranked_search
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.near_vectors import linked_vectors
@@ -141,3 +142,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with the same text; the largest id of each is kept."""
     return exact_duplicate_groups(read(spark, base_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test data."""
+    return ranked_search(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"), 10)
