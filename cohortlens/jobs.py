@@ -31,6 +31,7 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import response_model as RM
 from cohortlens.plans import retention as RT
 from cohortlens.session import prepare_session
+from cohortlens.sources.store import TableStore
 from cohortlens.sources.tables import Tables, table_path
 from cohortlens.streaming import jobs as ST
 
@@ -417,107 +418,129 @@ def orphan_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- typed loads and maintained tables ------------------------------------------------------
+#
+# ``state`` names the folder where a job keeps its tables. Calling the job again with the same
+# folder resumes it: what was loaded stays, new rows are added. Without one, a job begins
+# anew in a folder of its own under the session's checkpoint folder.
 
-def ingest_app_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed events, one per event id, without rows whose session length is malformed."""
-    return IN.typed_app_events(_tables(spark, base_dir).app_events)
+def _load(spark: SparkSession, base_dir: str, state: str | None, table: str, load, typed) -> DataFrame:
+    export = _tables(spark, base_dir).get(table)
+    state = state or INC.new_state_folder(spark, table)
+    load(export, state)
+    return TableStore(spark, state).read(table, typed(export).schema)
 
 
-def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed payments, one per transaction id, with id prefix and date."""
-    return IN.typed_payments(_tables(spark, base_dir).payments)
+def ingest_app_events(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Load the event export into the typed event table, one row per event id."""
+    return _load(spark, base_dir, state, "app_events", IN.load_app_events, IN.typed_app_events)
 
 
-def ingest_post_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed post-snapshot history with snapshot date and post age."""
-    return IN.typed_post_snapshots(_tables(spark, base_dir).post_snapshots)
+def ingest_payments(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Load the payment ledger into the typed payment table, one row per transaction id."""
+    return _load(spark, base_dir, state, "payments", IN.load_payments, IN.typed_payments)
 
 
-def ingest_account_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed account-snapshot history with snapshot date."""
-    return IN.typed_account_snapshots(_tables(spark, base_dir).account_snapshots)
+def ingest_post_snapshots(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Add the post snapshots to their typed history."""
+    return _load(spark, base_dir, state, "post_snapshots", IN.load_post_snapshots,
+                 IN.typed_post_snapshots)
 
 
-def upsert_post_latest_metrics(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+def ingest_account_snapshots(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Add the account snapshots to their typed history."""
+    return _load(spark, base_dir, state, "account_snapshots", IN.load_account_snapshots,
+                 IN.typed_account_snapshots)
+
+
+def _merge_batches(df: DataFrame, batches: int, merge) -> None:
+    """Call ``merge(batch, number)`` for each of ``batches`` parts of a table in arrival order."""
+    tagged = IN.arrival_batches(df, batches).checkpoint(eager=True)
+    for b in range(batches):
+        merge(tagged.where(F.col("batch") == b).drop("batch"), b)
+
+
+def upsert_post_latest_metrics(spark: SparkSession, base_dir: str, batches: int = 4,
+                               state: str | None = None) -> DataFrame:
     """Latest snapshot per post, merged into a stored state batch by batch in arrival order."""
     t = _tables(spark, base_dir)
-    state = INC.new_state_folder(spark, "post-latest")
-    tagged = IN.arrival_batches(t.post_snapshots, batches).checkpoint(eager=True)
-    for b in range(batches):
-        IN.upsert_post_latest(spark, state, tagged.where(f"batch = {b}").drop("batch"))
+    state = state or INC.new_state_folder(spark, "post-latest")
+    _merge_batches(t.post_snapshots, batches, lambda df, _: IN.upsert_post_latest(spark, state, df))
     return IN.read_post_latest(spark, state)
 
 
-def upsert_account_latest(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+def upsert_account_latest(spark: SparkSession, base_dir: str, batches: int = 4,
+                          state: str | None = None) -> DataFrame:
     """Latest snapshot per account, merged into a stored state batch by batch in arrival order."""
     t = _tables(spark, base_dir)
-    state = INC.new_state_folder(spark, "account-latest")
-    tagged = IN.arrival_batches(t.account_snapshots, batches).checkpoint(eager=True)
-    for b in range(batches):
-        IN.upsert_account_latest(spark, state, tagged.where(f"batch = {b}").drop("batch"))
+    state = state or INC.new_state_folder(spark, "account-latest")
+    _merge_batches(t.account_snapshots, batches,
+                   lambda df, _: IN.upsert_account_latest(spark, state, df))
     return IN.read_account_latest(spark, state)
 
 
-def refresh_daily_activity(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
-    """Per-user daily activity maintained batch by batch over the export in arrival order."""
+def refresh_daily_activity(spark: SparkSession, base_dir: str, batches: int = 4,
+                           state: str | None = None) -> DataFrame:
+    """Per-user daily activity maintained batch by batch over the export in arrival order.
+
+    A stopped run resumes after its last batch if it is given the same export, ``batches`` and ``state``.
+    """
     t = _tables(spark, base_dir)
-    state = INC.new_state_folder(spark, "daily-activity")
-    tagged = IN.arrival_batches(t.app_events, batches).checkpoint(eager=True)
-    for b in range(batches):
-        INC.refresh_daily_activity(t.users, tagged.where(f"batch = {b}").drop("batch"), b, state)
-    return INC.read_daily_activity(spark, state)
+    state = state or INC.new_state_folder(spark, "daily-activity")
+    _merge_batches(t.app_events, batches, lambda df, b: INC.refresh_daily_activity(df, b, state))
+    return INC.read_daily_activity(t.users, state)
 
 
 # --- streaming ------------------------------------------------------------------------------
+#
+# A stream also keeps its checkpoint in the ``state`` folder, so a later call reads new files only.
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    state = INC.new_state_folder(spark, name)
-    return state, state + "-checkpoint"
+def _stream_dirs(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    state = state or INC.new_state_folder(spark, name)
+    return f"{state}/tables", f"{state}/checkpoint"
 
 
-def stream_app_events_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_app_events_to_table(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Typed event table loaded by a file stream over the event export."""
     _tables(spark, base_dir)
-    state, checkpoint = _stream_dirs(spark, "typed-events")
-    target = state + "/events"
-    ST.stream_app_events_to_table(spark, table_path(base_dir, "app_events"), target,
-                                  state + "/quarantine", checkpoint)
-    return ST.read_typed_events(spark, target)
+    tables, checkpoint = _stream_dirs(spark, "typed-events", state)
+    ST.stream_app_events_to_table(spark, table_path(base_dir, "app_events"), tables, checkpoint)
+    return ST.read_typed_events(spark, tables)
 
 
-def stream_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_active_users(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Daily active users maintained by a file stream over the event export."""
     _tables(spark, base_dir)
-    state, checkpoint = _stream_dirs(spark, "stream-dau")
-    ST.stream_daily_active_users(spark, table_path(base_dir, "app_events"), state, checkpoint)
-    return ST.read_daily_active_users(spark, state)
+    tables, checkpoint = _stream_dirs(spark, "stream-dau", state)
+    ST.stream_daily_active_users(spark, table_path(base_dir, "app_events"), tables, checkpoint)
+    return ST.read_daily_active_users(spark, tables)
 
 
-def stream_user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_user_daily_activity(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Per-user daily activity maintained by a file stream over the event export."""
     t = _tables(spark, base_dir)
-    state, checkpoint = _stream_dirs(spark, "stream-activity")
-    ST.stream_user_daily_activity(spark, table_path(base_dir, "app_events"), t.users, state,
-                                  checkpoint)
-    return INC.read_daily_activity(spark, state)
+    tables, checkpoint = _stream_dirs(spark, "stream-activity", state)
+    ST.stream_user_daily_activity(spark, table_path(base_dir, "app_events"), tables, checkpoint)
+    return INC.read_daily_activity(t.users, tables)
 
 
-def stream_post_latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_post_latest_metrics(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Latest metrics per post maintained by a file stream over the snapshot export."""
     _tables(spark, base_dir)
-    state, checkpoint = _stream_dirs(spark, "stream-post-latest")
-    ST.stream_post_latest_metrics(spark, table_path(base_dir, "post_snapshots"), state, checkpoint)
-    return IN.read_post_latest(spark, state)
+    tables, checkpoint = _stream_dirs(spark, "stream-post-latest", state)
+    ST.stream_post_latest_metrics(spark, table_path(base_dir, "post_snapshots"), tables, checkpoint)
+    return IN.read_post_latest(spark, tables)
 
 
-def stream_first_response(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_first_response(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """Deal-thread first responses maintained by a file stream over the event export."""
     t = _tables(spark, base_dir)
-    state, checkpoint = _stream_dirs(spark, "stream-first-response")
+    tables, checkpoint = _stream_dirs(spark, "stream-first-response", state)
     ST.stream_first_response(spark, table_path(base_dir, "app_events"), t.users, t.deals,
-                             t.user_locations, t.locations, state, checkpoint)
-    return ST.read_first_response(spark, state)
+                             t.user_locations, t.locations, tables, checkpoint)
+    return ST.read_first_response(spark, tables)
+
 
+# --- graph and scoring reports --------------------------------------------------------------
 
 def marketplace_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected groups of users linked by qualifying fee payments."""
@@ -566,5 +589,5 @@ def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "P", "A", "CH", "CL", "EM", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
-    "table_path", "Tables",
+    "table_path", "Tables", "TableStore",
     "prepare_session"}]

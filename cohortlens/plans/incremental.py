@@ -1,18 +1,10 @@
 """Keeping per-user daily activity current as new export batches arrive.
 
-State lives under one folder:
-
-* ``events/``   typed activity events, partitioned by ``activity_date`` and the
-  ``batch_id`` that delivered them (each event id once across batches);
-* ``activity/`` the per-user daily table, partitioned by ``activity_date``;
-* ``_commits/`` one marker per committed batch.
-
-A batch (1) drops events already delivered by an earlier committed batch,
-(2) overwrites its own ``(date, batch)`` event partitions, (3) recomputes every
-activity date it touched from the event history and overwrites those date
-partitions, then (4) writes its commit marker. Every step is idempotent, so a
-batch interrupted at any point is simply processed again on restart, and late
-events update the row of their own date.
+A ``TableStore`` holds two kinds of tables, both by date: the ids of the events that were
+counted, and the counts per user and day. A batch reads only the dates that it has events of,
+leaves out events that were counted before, adds the rest to the counts and commits both
+tables together. A late event so updates the row of its own date, a repeated event or a
+batch that is delivered again changes nothing, and a stopped run can start over.
 """
 
 from __future__ import annotations
@@ -27,84 +19,72 @@ from cohortlens import presets as P
 from cohortlens.functions import dates as D
 from cohortlens.functions import parsing as X
 from cohortlens.operators import activity as A
-from cohortlens.session import checkpoint_dir
-from cohortlens.sources import store
+from cohortlens.session import checkpoint_dir, stored, temporary_tables
+from cohortlens.sources.store import Change, TableStore, slots_of
 
-EVENT_SCHEMA = (
-    "event_id BIGINT, user_id BIGINT, is_session BOOLEAN, length DECIMAL(38,9), "
-    "is_malformed BOOLEAN, activity_date DATE, batch_id BIGINT")
-ACTIVITY_SCHEMA = (
-    "user_id BIGINT, events BIGINT, sessions BIGINT, session_length DECIMAL(38,9), "
-    "activity_date DATE")
+USER_DAY_SCHEMA = (
+    "user_id BIGINT, activity_date DATE, events BIGINT, sessions BIGINT, "
+    "session_length DECIMAL(38,9), malformed BIGINT")
+ACTIVE_USER_SCHEMA = "user_id STRING, activity_date DATE, events BIGINT"
+
+
+def add_user_days(tables: TableStore, events: DataFrame, counted: str, days: str, schema: str,
+                  **marks: object) -> None:
+    """Add events to the table ``days`` of sums per ``user_id`` and ``activity_date``.
+
+    ``events`` has an ``event_id`` beside the columns of ``schema``, whose other columns are summed. The
+    table ``counted`` remembers the event ids.
+    """
+    date = F.col("activity_date")
+    fresh = stored(tables.new_rows(counted, stored(events, "batch-events"), ["event_id"], date), "new-events")
+    held = tables.read(days, schema, slots_of(fresh, date))
+    rows = held.unionByName(fresh.select(*held.columns))
+    sums = rows.groupBy("user_id", "activity_date").agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in held.schema[2:]])
+    tables.commit(Change(counted, fresh.select("event_id", "activity_date"), date),
+                  Change(days, sums, date, replace=True), **marks)
 
 
 def _activity_rows(batch: DataFrame) -> DataFrame:
     length = F.col("event_prop_session_length")
+    one_if = lambda condition: condition.cast("bigint")
     return (
         A.filter_events(batch, P.ACTIVITY_EVENTS)
         .select(
             "event_id",
-            X.to_whole_id(F.col("user_id")).alias("user_id"),
-            (F.col("event_name") == P.SESSION_EVENT).alias("is_session"),
-            F.when(X.is_decimal_text(length), length.cast(X.DECIMAL)).alias("length"),
-            (length.isNotNull() & ~X.is_decimal_text(length)).alias("is_malformed"),
+            X.to_whole_id(F.col("user_id")).cast("bigint").alias("user_id"),
             D.utc_date(F.col("created_at_timestamp")).alias("activity_date"),
+            F.lit(1).cast("bigint").alias("events"),
+            one_if(F.col("event_name") == P.SESSION_EVENT).alias("sessions"),
+            F.when(X.is_decimal_text(length), length.cast(X.DECIMAL)).alias("session_length"),
+            one_if(length.isNotNull() & ~X.is_decimal_text(length)).alias("malformed"),
         )
         .where(F.col("user_id").isNotNull())
-        .dropDuplicates(["event_id"])
     )
 
 
-def _committed(spark: SparkSession, state: str, batch_id: int) -> bool:
-    return store.path_exists(spark, os.path.join(state, "_commits", f"batch={batch_id}",
-                                                 "_SUCCESS"))
-
-
-def refresh_daily_activity(users: DataFrame, batch: DataFrame, batch_id: int, state: str) -> bool:
-    """Merge one export batch into the daily activity state; False if already committed."""
-    spark = batch.sparkSession
-    if _committed(spark, state, batch_id):
-        return False
-    events_path = os.path.join(state, "events")
-    new = _activity_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if store.path_exists(spark, events_path):
-        earlier = (spark.read.schema(EVENT_SCHEMA).parquet(events_path)
-                   .where(F.col("batch_id") < batch_id).select("activity_date", "event_id"))
-        new = new.join(earlier, ["activity_date", "event_id"], "left_anti")
-    checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("activity_date", "batch_id").parquet(events_path))
-
-    touched = new.select("activity_date").distinct()
-    history = spark.read.schema(EVENT_SCHEMA).parquet(events_path).join(
-        touched, "activity_date", "left_semi")
-    members = users.where(
-        F.col("role_id").isin(*P.CREATOR_ROLES) & F.col("deleted_at").isNull()
-        & ~F.coalesce(F.col("is_test"), F.lit(False))).select(F.col("id").alias("user_id"))
-    daily = history.groupBy("user_id", "activity_date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("is_session").alias("sessions"),
-        F.sum("length").alias("session_length"),
-        F.count_if("is_malformed").alias("malformed"),
-    )
-    recomputed = A.population_activity(daily, members).select(
-        "user_id", F.col("events").cast("bigint"), F.col("sessions").cast("bigint"),
-        F.col("session_length").cast(X.DECIMAL), "activity_date")
-    (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("activity_date").parquet(os.path.join(state, "activity")))
-    spark.createDataFrame([(batch_id,)], "batch BIGINT").write.mode("overwrite").parquet(
-        os.path.join(state, "_commits", f"batch={batch_id}"))
+def refresh_daily_activity(batch: DataFrame, batch_id: int, state: str) -> bool:
+    """Merge one export batch into the daily activity state; False if it was merged before.
+
+    Batches are numbered upwards; one with the number of the last merged batch or a smaller one is
+    passed over.
+    """
+    with temporary_tables():
+        tables = TableStore(batch.sparkSession, state)
+        if batch_id <= int(tables.marks.get("last_batch", -1)):
+            return False
+        add_user_days(tables, _activity_rows(batch), "counted_events", "user_days", USER_DAY_SCHEMA,
+                      last_batch=batch_id)
     return True
 
 
-def read_daily_activity(spark: SparkSession, state: str) -> DataFrame:
-    """The maintained per-user daily activity table."""
-    path = os.path.join(state, "activity")
-    if not store.path_exists(spark, path):
-        return spark.createDataFrame([], ACTIVITY_SCHEMA).select(
-            "user_id", "activity_date", "events", "sessions", "session_length")
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(path).select(
+def read_daily_activity(users: DataFrame, state: str) -> DataFrame:
+    """The maintained daily activity of live creators, as the user table knows them now."""
+    members = users.where(
+        F.col("role_id").isin(*P.CREATOR_ROLES) & F.col("deleted_at").isNull()
+        & ~F.coalesce(F.col("is_test"), F.lit(False))).select(F.col("id").alias("user_id"))
+    days = TableStore(users.sparkSession, state).read("user_days", USER_DAY_SCHEMA)
+    return A.population_activity(days, members).select(
         "user_id", "activity_date", "events", "sessions", "session_length")
 
 

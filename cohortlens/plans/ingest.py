@@ -1,26 +1,23 @@
 """Loading the raw exports into typed tables, and merging snapshots batch by batch.
 
-Typed loads keep every text value exactly as exported and add parsed columns
-next to it. Loads are idempotent: a rerun replaces the same partitions or
-appends nothing new, so a restart after a failure neither loses nor doubles
-rows.
-
-The "latest snapshot" tables are maintained by merging one batch at a time
-into a stored state. Each merge also appends the batch's new (key, fetch time)
-pairs to a key history, so replaying a batch (or delivering a snapshot twice)
-changes nothing and snapshot counts stay exact.
+Typed loads keep every text value exactly as exported and add parsed columns next to it. The tables
+lie in a ``TableStore``. A load adds the rows whose keys a table doesn't hold yet, so exports may
+overlap, arrive late or be loaded again, and a stopped load can start over: no row is lost
+or doubled, and dates that a late row belongs to keep their other rows.
+
+The "latest snapshot" tables hold one row per post or account in buckets of keys. A batch reads
+and rewrites only the buckets of the keys that it brings.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import dates as D
 from cohortlens.functions import parsing as X
-from cohortlens.sources import store
+from cohortlens.session import temporary_tables, stored
+from cohortlens.sources.store import Change, TableStore, bucket, slots_of
 
 # --- typed loads ------------------------------------------------------------------------------
 
@@ -57,15 +54,15 @@ def quarantined_app_events(app_events: DataFrame) -> DataFrame:
     return app_events.where(~_length_ok()).dropDuplicates(["event_id"])
 
 
-def load_app_events(app_events: DataFrame, target: str, quarantine: str) -> None:
-    """Write the typed events partitioned by ``event_date`` and the quarantine beside them.
-
-    Partitions present in this load are replaced (dynamic overwrite), so
-    rerunning the same export gives the same table.
-    """
-    (typed_app_events(app_events).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(target))
-    quarantined_app_events(app_events).write.mode("overwrite").parquet(quarantine)
+def load_app_events(app_events: DataFrame, target: str) -> None:
+    """Add an export to the tables ``app_events`` (by ``event_date``) and ``quarantined_app_events``."""
+    with temporary_tables():
+        tables = TableStore(app_events.sparkSession, target)
+        date = D.utc_date(F.col("created_at_timestamp"))
+        found = [("app_events", typed_app_events(app_events)),
+                 ("quarantined_app_events", quarantined_app_events(app_events))]
+        tables.commit(*[Change(name, tables.new_rows(name, stored(rows, name), ["event_id"], date), date)
+                        for name, rows in found])
 
 
 def typed_payments(payments: DataFrame) -> DataFrame:
@@ -82,11 +79,15 @@ def typed_payments(payments: DataFrame) -> DataFrame:
 
 
 def load_payments(payments: DataFrame, target: str) -> None:
-    """Write typed payments partitioned by month of ``created_date``; reruns replace months."""
-    typed = typed_payments(payments).withColumn(
-        "created_month", F.date_format(F.col("created_date"), "yyyy-MM"))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("created_month").parquet(target))
+    """Add an export to the table ``payments``, kept by month of ``created_date``."""
+    _load(typed_payments(payments), target, "payments", ["transaction_id"],
+          F.date_format("created_date", "yyyy-MM"))
+
+
+def _load(rows: DataFrame, target: str, table: str, keys: list[str], slot: Column) -> None:
+    with temporary_tables():
+        tables = TableStore(rows.sparkSession, target)
+        tables.commit(Change(table, tables.new_rows(table, stored(rows, table), keys, slot), slot))
 
 
 def typed_post_snapshots(post_snapshots: DataFrame) -> DataFrame:
@@ -106,16 +107,16 @@ def typed_account_snapshots(account_snapshots: DataFrame) -> DataFrame:
                         D.utc_date(F.col("created_at")).alias("snapshot_date"))
 
 
-def append_post_history(post_snapshots: DataFrame, target: str) -> None:
-    """Append new post snapshots to the history partitioned by ``snapshot_date``."""
-    store.append_new_rows(typed_post_snapshots(post_snapshots), target,
-                          ["snapshot_date", "media_id", "created_at"], ["snapshot_date"])
+def load_post_snapshots(post_snapshots: DataFrame, target: str) -> None:
+    """Add an export to the history ``post_snapshots``, kept by ``snapshot_date``."""
+    _load(typed_post_snapshots(post_snapshots), target, "post_snapshots", ["media_id", "created_at"],
+          F.col("snapshot_date"))
 
 
-def append_account_history(account_snapshots: DataFrame, target: str) -> None:
-    """Append new account snapshots to the history partitioned by ``snapshot_date``."""
-    store.append_new_rows(typed_account_snapshots(account_snapshots), target,
-                          ["snapshot_date", "id", "created_at"], ["snapshot_date"])
+def load_account_snapshots(account_snapshots: DataFrame, target: str) -> None:
+    """Add an export to the history ``account_snapshots``, kept by ``snapshot_date``."""
+    _load(typed_account_snapshots(account_snapshots), target, "account_snapshots",
+          ["id", "created_at"], F.col("snapshot_date"))
 
 
 # --- latest-snapshot merges -------------------------------------------------------------------
@@ -126,15 +127,12 @@ ACCOUNT_LATEST_COLUMNS = ("id", "user_id", "handle", "followers", "engagement_ra
                           "first_seen")
 
 
-def merge_post_latest(state: DataFrame, seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of post snapshots into the per-post latest state.
+def merge_post_latest(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge new post snapshots into the per-post latest state.
 
-    ``seen`` holds the (media_id, created_at) pairs already merged; only pairs
-    not in it count. A row is replaced only by a strictly newer snapshot, and
-    ``snapshot_count`` grows by the number of new distinct fetch times.
+    ``fresh`` has one row per (media_id, created_at), none of them merged before. A row is
+    replaced only by a strictly newer snapshot, and ``snapshot_count`` grows by the new fetch times.
     """
-    fresh = batch.dropDuplicates(["media_id", "created_at"]).join(
-        seen.select("media_id", "created_at"), ["media_id", "created_at"], "left_anti")
     snapshot = F.struct("created_at", "user_id", "date_posted", "like_count", "comment_count",
                         "play_count", "share_count", "save")
     incoming = fresh.groupBy("media_id").agg(
@@ -198,43 +196,64 @@ POST_LATEST_SCHEMA = (
 ACCOUNT_LATEST_SCHEMA = (
     "id BIGINT, user_id BIGINT, handle STRING, followers BIGINT, engagement_rate DOUBLE, "
     "created_at TIMESTAMP, first_seen TIMESTAMP")
-SEEN_POSTS_SCHEMA = ("media_id STRING, created_at TIMESTAMP")
 
 
-def upsert_post_latest(spark: SparkSession, state_path: str, batch: DataFrame) -> int:
-    """Merge one batch into the stored post state; returns the new state version.
+#: Parts that a new latest-snapshot table is cut into.
+BUCKETS = 32
 
-    Each version holds the latest rows (``latest``) and the merged
-    (media_id, created_at) pairs (``seen``), committed together.
-    """
-    state = store.read_current(spark, state_path, "latest", POST_LATEST_SCHEMA)
-    seen = store.read_current(spark, state_path, "seen", SEEN_POSTS_SCHEMA)
-    merged = merge_post_latest(state, seen, batch)
-    new_seen = seen.unionByName(batch.select("media_id", "created_at")).distinct()
-    return store.write_version(state_path, {"latest": merged, "seen": new_seen})
+
+def _buckets(tables: TableStore, key: str, buckets: int) -> tuple[Column, int]:
+    """Slots of a bucketed table; a table keeps the number of buckets that it began with."""
+    number = int(tables.marks.get("buckets", buckets))
+    return bucket(key, number), number
 
 
-def upsert_account_latest(spark: SparkSession, state_path: str, batch: DataFrame) -> int:
-    """Merge one batch into the stored account state; returns the new state version."""
-    state = store.read_current(spark, state_path, "latest", ACCOUNT_LATEST_SCHEMA)
-    return store.write_version(state_path, {"latest": merge_account_latest(state, batch)})
+def upsert_post_latest(spark: SparkSession, state_path: str, batch: DataFrame,
+                       buckets: int = BUCKETS) -> None:
+    """Merge one batch into the stored post state.
+
+    ``seen_posts`` holds the (media_id, created_at) pairs that were merged, by fetch date, so that
+    a replayed batch changes nothing; only the dates that the batch brings are read.
+    """
+    with temporary_tables():
+        tables = TableStore(spark, state_path)
+        slot, buckets = _buckets(tables, "media_id", buckets)
+        date = D.utc_date(F.col("created_at"))
+        fresh = stored(tables.new_rows("seen_posts", stored(batch, "post-batch"),
+                                       ["media_id", "created_at"], date), "new-posts")
+        current = tables.read("latest_posts", POST_LATEST_SCHEMA, slots_of(fresh, slot))
+        tables.commit(Change("seen_posts", fresh.select("media_id", "created_at"), date),
+                      Change("latest_posts", merge_post_latest(current, fresh), slot, replace=True),
+                      buckets=buckets)
+
+
+def upsert_account_latest(spark: SparkSession, state_path: str, batch: DataFrame,
+                          buckets: int = BUCKETS) -> None:
+    """Merge one batch into the stored account state."""
+    with temporary_tables():
+        tables = TableStore(spark, state_path)
+        slot, buckets = _buckets(tables, "id", buckets)
+        batch = stored(batch, "account-batch")
+        current = tables.read("latest_accounts", ACCOUNT_LATEST_SCHEMA, slots_of(batch, slot))
+        tables.commit(Change("latest_accounts", merge_account_latest(current, batch), slot, replace=True),
+                      buckets=buckets)
 
 
 def read_post_latest(spark: SparkSession, state_path: str) -> DataFrame:
     """The current per-post latest state."""
-    return store.read_current(spark, state_path, "latest", POST_LATEST_SCHEMA)
+    return TableStore(spark, state_path).read("latest_posts", POST_LATEST_SCHEMA)
 
 
 def read_account_latest(spark: SparkSession, state_path: str) -> DataFrame:
     """The current per-account latest state."""
-    return store.read_current(spark, state_path, "latest", ACCOUNT_LATEST_SCHEMA)
+    return TableStore(spark, state_path).read("latest_accounts", ACCOUNT_LATEST_SCHEMA)
 
 
 def post_latest_metrics(post_snapshots: DataFrame) -> DataFrame:
     """The merged post state after merging the whole table as one batch."""
     spark = post_snapshots.sparkSession
     return merge_post_latest(empty_like(spark, POST_LATEST_SCHEMA),
-                             empty_like(spark, SEEN_POSTS_SCHEMA), post_snapshots)
+                             post_snapshots.dropDuplicates(["media_id", "created_at"]))
 
 
 def account_latest(account_snapshots: DataFrame) -> DataFrame:

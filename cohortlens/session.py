@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +81,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Folders that ``stored`` has written inside the innermost ``temporary_tables`` block.
+_TEMPORARY: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block when the block ends.
+
+    For steps that write their own results: nothing that is read later may depend on them.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    outer = _TEMPORARY.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for spark, folder in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
     Cuts the lineage, so that a lost executor costs no recomputation of earlier steps,
     and pins the rows of anything that is read more than once. Each call writes a new
-    folder.
+    folder, which stays unless the call is inside ``temporary_tables``.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

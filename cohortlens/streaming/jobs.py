@@ -1,16 +1,13 @@
 """Structured Streaming jobs over the event and snapshot exports.
 
-Each job reads its export folder as a file stream with the declared schema and
-applies every micro-batch with ``foreachBatch`` to a maintained table. The
-stream's checkpoint records which files each batch held; the batch merges are
-idempotent (anti-joins against what is stored, overwrites of exactly the
-partitions or versions a batch owns), so a batch that is replayed after a
-restart neither loses nor doubles rows. Late events simply update the
-partition of their own date.
-
-State that must grow without bound (every event id seen, every thread's
-events) is kept in Parquet tables rather than in streaming state, so it lives
-on shared storage, scales with the cluster and survives executor loss.
+Each job reads its export folder as a file stream with the declared schema and applies every
+micro-batch with ``foreachBatch`` to maintained tables (``TableStore``). The stream's checkpoint
+records which files each batch held; a batch that is replayed after a restart finds its rows
+in the tables and changes nothing. Late events update the rows of their own date or thread.
+
+State that must grow without bound (every event id seen, every thread's events) is kept in these
+tables rather than in streaming state, so it lives on shared storage, scales with the cluster
+and survives executor loss. A batch reads only the dates or buckets that it touches.
 """
 
 from __future__ import annotations
@@ -27,7 +24,9 @@ from cohortlens.operators import ordering as O
 from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
 from cohortlens.plans import responsiveness as RS
+from cohortlens.session import stored, temporary_tables
 from cohortlens.sources import store
+from cohortlens.sources.store import Change, TableStore
 from cohortlens.sources.tables import schema_of
 
 
@@ -63,59 +62,32 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
 
 TYPED_EVENT_SCHEMA = (
     "event_id BIGINT, user_id STRING, user_num DECIMAL(38,9), event_name STRING, "
-    "created_at_timestamp TIMESTAMP, event_prop_lwt_id STRING, lwt_num DECIMAL(38,9), "
-    "event_prop_creator_id STRING, creator_num DECIMAL(38,9), session_seconds DECIMAL(38,9), "
-    "event_date DATE")
+    "created_at_timestamp TIMESTAMP, event_date DATE, event_prop_lwt_id STRING, lwt_num DECIMAL(38,9), "
+    "event_prop_creator_id STRING, creator_num DECIMAL(38,9), session_seconds DECIMAL(38,9)")
 
 
-def append_typed_events(batch: DataFrame, target: str, quarantine: str) -> None:
-    """Append a batch's new typed events by ``event_date`` and its quarantined rows."""
-    store.append_new_rows(IN.typed_app_events(batch), target, ["event_date", "event_id"],
-                          ["event_date"])
-    store.append_new_rows(IN.quarantined_app_events(batch), quarantine, ["event_id"])
-
-
-def stream_app_events_to_table(spark: SparkSession, source: str, target: str, quarantine: str,
-                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Continuously load the event export into the typed event table."""
+def stream_app_events_to_table(spark: SparkSession, source: str, target: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None) -> None:
+    """Continuously load the event export into the typed event table and its quarantine."""
     stream = read_stream(spark, source, "app_events", max_files_per_trigger)
-    run_until_caught_up(stream, lambda df, _id: append_typed_events(df, target, quarantine),
-                        checkpoint)
+    run_until_caught_up(stream, lambda df, _id: IN.load_app_events(df, target), checkpoint)
 
 
 def read_typed_events(spark: SparkSession, target: str) -> DataFrame:
     """The typed event table with its published column order."""
-    df = spark.read.schema(TYPED_EVENT_SCHEMA).parquet(target)
-    return df.select("event_id", "user_id", "user_num", "event_name", "created_at_timestamp",
-                     "event_date", "event_prop_lwt_id", "lwt_num", "event_prop_creator_id",
-                     "creator_num", "session_seconds")
+    return TableStore(spark, target).read("app_events", TYPED_EVENT_SCHEMA)
 
 
 # --- daily active users -------------------------------------------------------------------------
 
-ACTIVE_SCHEMA = ("event_id BIGINT, user_id STRING, activity_date DATE")
-DAU_SCHEMA = ("dau BIGINT, events BIGINT, activity_date DATE")
-
-
 def refresh_daily_active_users(batch: DataFrame, state: str) -> None:
-    """Add a batch's activity events and rewrite the DAU rows of the dates it touched."""
-    spark = batch.sparkSession
-    history_path = os.path.join(state, "active_events")
-    rows = (
-        A.filter_events(batch, P.ACTIVITY_EVENTS).where(F.col("user_id").isNotNull())
-        .select("event_id", "user_id",
-                D.utc_date(F.col("created_at_timestamp")).alias("activity_date"))
-    )
-    store.append_new_rows(rows, history_path, ["activity_date", "event_id"], ["activity_date"])
-    touched = rows.select("activity_date").distinct()
-    history = spark.read.schema(ACTIVE_SCHEMA).parquet(history_path).join(
-        touched, "activity_date", "left_semi")
-    per_user = history.groupBy("activity_date", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    daily = per_user.groupBy("activity_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("dau"), F.sum("_n").cast("bigint").alias("events"))
-    (daily.select("dau", "events", "activity_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("activity_date")
-     .parquet(os.path.join(state, "dau")))
+    """Add a batch's activity events to the users of their dates."""
+    rows = A.filter_events(batch, P.ACTIVITY_EVENTS).where(F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", D.utc_date(F.col("created_at_timestamp")).alias("activity_date"),
+        F.lit(1).cast("bigint").alias("events"))
+    with temporary_tables():
+        INC.add_user_days(TableStore(batch.sparkSession, state), rows, "active_events", "active_users",
+                          INC.ACTIVE_USER_SCHEMA)
 
 
 def stream_daily_active_users(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -126,19 +98,20 @@ def stream_daily_active_users(spark: SparkSession, source: str, state: str, chec
 
 
 def read_daily_active_users(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.schema(DAU_SCHEMA).parquet(os.path.join(state, "dau")).select(
-        "activity_date", "dau", "events")
+    """``activity_date, dau, events`` of every date with an active user."""
+    users = TableStore(spark, state).read("active_users", INC.ACTIVE_USER_SCHEMA)
+    return users.groupBy("activity_date").agg(
+        F.count("*").alias("dau"), F.sum("events").alias("events"))
 
 
 # --- per-user daily activity --------------------------------------------------------------------
 
-def stream_user_daily_activity(spark: SparkSession, source: str, users: DataFrame, state: str,
-                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Per-user daily activity maintained from the event stream (static user table)."""
+def stream_user_daily_activity(spark: SparkSession, source: str, state: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None) -> None:
+    """Per-user daily activity maintained from the event stream."""
     stream = read_stream(spark, source, "app_events", max_files_per_trigger)
     run_until_caught_up(
-        stream, lambda df, batch_id: INC.refresh_daily_activity(users, df, batch_id, state),
-        checkpoint)
+        stream, lambda df, batch_id: INC.refresh_daily_activity(df, batch_id, state), checkpoint)
 
 
 # --- latest post metrics ------------------------------------------------------------------------
@@ -163,30 +136,36 @@ RESPONSE_SCHEMA = (
     "time_diff_seconds BIGINT, influencer_response_status STRING")
 
 
+#: Parts that the tables of deal threads are cut into.
+THREAD_BUCKETS = 32
+
+
 def refresh_first_response(batch: DataFrame, users: DataFrame, deals: DataFrame,
                            user_locations: DataFrame, locations: DataFrame, state: str) -> None:
-    """Add a batch's deal events and recompute the response rows of the threads it touched.
+    """Add a batch's deal events and recompute the response rows of the threads they belong to.
 
-    Only touched threads are renumbered and re-evaluated; untouched rows are
-    carried over. A late event can therefore change, add or remove its thread's row.
+    Only buckets with such threads are read and rewritten; their other threads are carried
+    over. A late event can therefore change, add or remove its thread's row.
     """
-    spark = batch.sparkSession
-    history_path = os.path.join(state, "deal_events")
-    batch_events = RS.deal_events(batch, users, deals)
-    store.append_new_rows(batch_events, history_path, ["event_id"])
-    # Every thread the batch touches is recomputed, new events or not, so a
-    # replayed batch also finishes a recomputation an interrupted run left undone.
-    touched = batch_events.select("thread_key").distinct()
-    history = spark.read.schema(DEAL_EVENT_SCHEMA).parquet(history_path)
-    affected = history.join(touched, history["thread_key"].eqNullSafe(touched["thread_key"]),
-                            "left_semi")
-    numbered = O.position_in_group(affected, "thread_key", ["created_at_timestamp", "event_id"],
-                                 name="event_order")
-    fresh = RS.first_response(numbered, user_locations, locations)
-    previous = store.read_current(spark, os.path.join(state, "responses"), "rows", RESPONSE_SCHEMA)
-    kept = previous.join(touched, previous["event_prop_lwt_id"].eqNullSafe(touched["thread_key"]),
-                         "left_anti")
-    store.write_version(os.path.join(state, "responses"), {"rows": kept.unionByName(fresh)})
+    with temporary_tables():
+        tables = TableStore(batch.sparkSession, state)
+        slot = store.bucket("thread_key", THREAD_BUCKETS)
+        events = stored(RS.deal_events(batch, users, deals), "batch-deal-events")
+        fresh = stored(tables.new_rows("deal_events", events, ["event_id"], slot), "new-deal-events")
+        touched = fresh.select(F.col("thread_key").alias("_touched")).distinct()
+        buckets = store.slots_of(fresh, slot)
+        history = tables.read("deal_events", DEAL_EVENT_SCHEMA, buckets).unionByName(
+            fresh)
+        affected = history.join(touched, F.col("thread_key").eqNullSafe(F.col("_touched")), "left_semi")
+        numbered = O.position_in_group(affected, "thread_key", ["created_at_timestamp", "event_id"],
+                                       name="event_order")
+        renewed = RS.first_response(numbered, user_locations, locations)
+        kept = tables.read("responses", RESPONSE_SCHEMA, buckets).join(
+            touched, F.col("event_prop_lwt_id").eqNullSafe(F.col("_touched")), "left_anti")
+        tables.commit(
+            Change("deal_events", fresh, slot),
+            Change("responses", kept.unionByName(renewed),
+                   store.bucket("event_prop_lwt_id", THREAD_BUCKETS), replace=True, slots=buckets))
 
 
 def stream_first_response(spark: SparkSession, source: str, users: DataFrame, deals: DataFrame,
@@ -202,4 +181,5 @@ def stream_first_response(spark: SparkSession, source: str, users: DataFrame, de
 
 
 def read_first_response(spark: SparkSession, state: str) -> DataFrame:
-    return store.read_current(spark, os.path.join(state, "responses"), "rows", RESPONSE_SCHEMA)
+    """The response row of every deal thread that has one."""
+    return TableStore(spark, state).read("responses", RESPONSE_SCHEMA)

@@ -58,14 +58,12 @@ def test_account_latest_merge_equals_one_shot(spark, small_dir, scratch):
 
 
 def test_refresh_daily_activity_equals_batch_report(spark, small_dir, scratch):
-    users = read_table(spark, small_dir, "users")
     events = read_table(spark, small_dir, "app_events")
     tagged = IN.arrival_batches(events, 3).checkpoint()
     state = os.path.join(scratch, "activity")
     for b in (0, 1, 1, 2):  # batch 1 delivered twice: the second is already committed
-        INC.refresh_daily_activity(users, tagged.where(F.col("batch") == b).drop("batch"), b,
-                                   state)
-    assert_same_rows(spark_rows(INC.read_daily_activity(spark, state)),
+        INC.refresh_daily_activity(tagged.where(F.col("batch") == b).drop("batch"), b, state)
+    assert_same_rows(spark_rows(INC.read_daily_activity(read_table(spark, small_dir, "users"), state)),
                      spark_rows(jobs.user_daily_activity(spark, small_dir)))
 
 
@@ -80,9 +78,8 @@ def test_streams_equal_batch_reports(spark, small_dir, scratch):
     source = _split_export(spark, small_dir, scratch, "app_events", 3)
     users = read_table(spark, small_dir, "users")
     state = os.path.join(scratch, "stream-activity")
-    ST.stream_user_daily_activity(spark, source, users, state, state + "-ckpt",
-                                  max_files_per_trigger=1)
-    assert_same_rows(spark_rows(INC.read_daily_activity(spark, state)),
+    ST.stream_user_daily_activity(spark, source, state, state + "-ckpt", max_files_per_trigger=1)
+    assert_same_rows(spark_rows(INC.read_daily_activity(users, state)),
                      spark_rows(jobs.user_daily_activity(spark, small_dir)))
 
     dau_state = os.path.join(scratch, "stream-dau")
@@ -95,9 +92,8 @@ def test_streams_equal_batch_reports(spark, small_dir, scratch):
     assert streamed == exact
 
     typed = os.path.join(scratch, "stream-typed")
-    ST.stream_app_events_to_table(spark, source, typed + "/events", typed + "/quarantine",
-                                  typed + "-ckpt", max_files_per_trigger=1)
-    assert_same_rows(spark_rows(ST.read_typed_events(spark, typed + "/events")),
+    ST.stream_app_events_to_table(spark, source, typed, typed + "-ckpt", max_files_per_trigger=1)
+    assert_same_rows(spark_rows(ST.read_typed_events(spark, typed)),
                      spark_rows(jobs.ingest_app_events(spark, small_dir)))
 
 
