@@ -9,13 +9,17 @@ be passed as keyword arguments.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
+from cohortlens.functions import dates as D
 from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
+from cohortlens.plans import anonymise as AN
 from cohortlens.plans import churn as CH
 from cohortlens.plans import clusters as CL
 from cohortlens.plans import engagement as EN
@@ -26,6 +30,7 @@ from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
 from cohortlens.plans import kpis as K
 from cohortlens.plans import ltv as LV
+from cohortlens.plans import publish as PB
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import quality as Q
 from cohortlens.plans import response_model as RM
@@ -231,6 +236,12 @@ def response_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.response_rate_by_segment(_responses(_tables(spark, base_dir)))
 
 
+def response_time_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quantiles of the response delay per creator follower tier and first move."""
+    t = _tables(spark, base_dir)
+    return RS.response_time_by_tier(_responses(t), _segments(t))
+
+
 def approx_response_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of response delay per month."""
     return RS.approx_response_delay_quantiles(_responses(_tables(spark, base_dir)))
@@ -405,11 +416,12 @@ def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- data quality ---------------------------------------------------------------------------
 
-def validate_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule violations per dimension check."""
+def validate_dimensions(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Rule violations per dimension check, kept with the run's time; fails on repeated user ids."""
     t = _tables(spark, base_dir)
-    return Q.validate_dimensions(t.users, t.profile_insights, t.locations, t.deals,
-                                 t.user_locations, t.campaign_flavours)
+    checks = Q.validate_dimensions(t.users, t.profile_insights, t.locations, t.deals,
+                                   t.user_locations, t.campaign_flavours)
+    return PB.record_dimension_checks(checks, state or INC.new_state_folder(spark, "checks"))
 
 
 def orphan_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,6 +429,34 @@ def orphan_reference_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.orphan_reference_report(_tables(spark, base_dir))
 
 
+# --- publishing and sharing -----------------------------------------------------------------
+
+def publish_reports(spark: SparkSession, base_dir: str, as_of_dates=P.PUBLISHED_DATES,
+                    state: str | None = None) -> DataFrame:
+    """Publish the four reports and eight dashboard tables for each reporting date.
+
+    Returns the number of rows per date and report. ``state`` is the folder of the published tables.
+    """
+    t = _tables(spark, base_dir)
+    dates = [D.as_date(d) for d in as_of_dates]
+    state = state or INC.new_state_folder(spark, "published")
+    PB.publish_reports(t, state, dates)
+    return PB.published_rows(spark, state, dates)
+
+
+def anonymised_export(spark: SparkSession, base_dir: str, key: str | None = None,
+                      state: str | None = None) -> DataFrame:
+    """Copy all raw tables with people's identifiers replaced by pseudonyms.
+
+    The copies go to ``state``, as ``<name>.parquet``. Without a ``key`` the pseudonyms come from a random
+    one that nobody keeps. Returns counts per replaced column.
+    """
+    t = _tables(spark, base_dir)
+    state = state or INC.new_state_folder(spark, "anonymised")
+    AN.write_anonymised(t, state, key or secrets.token_hex())
+    return AN.describe_copies(Tables(spark, state))
+
+
 # --- typed loads and maintained tables ------------------------------------------------------
 #
 # ``state`` names the folder where a job keeps its tables. Calling the job again with the same
@@ -585,9 +625,3 @@ def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted peak engagement rate of matured deal-linked posts from early signals."""
     t = _tables(spark, base_dir)
     return EM.engagement_rate_model(_engagement(t), t.post_snapshots)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "P", "A", "CH", "CL", "EM", "EN", "FC", "GR", "INC", "IN", "K", "LG", "LV", "PR", "Q", "RM", "RS", "RT", "ST",
-    "table_path", "Tables", "TableStore",
-    "prepare_session"}]

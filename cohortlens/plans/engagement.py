@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions import dates as D
 from cohortlens.functions import labels as L
 from cohortlens.operators import profiles as PR
+from cohortlens.operators.quantiles import add_quantiles
+from cohortlens.session import stored
 
 COUNTERS = ("like_count", "comment_count", "play_count", "share_count", "save")
 MATURITY = (7, 90)
@@ -183,24 +185,21 @@ def engagement_coverage(post_snapshots: DataFrame, account_snapshots: DataFrame,
     )
 
 
-def _lower_median(col: str):
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
-
-
 def engagement_benchmark_by_tier(engagement: DataFrame) -> DataFrame:
     """Rate statistics per follower tier and gender, one row per post and handle."""
-    reduced = (
+    reduced = stored(
         engagement.where(F.col("post_engagement_rate").isNotNull())
         .select("media_id", "handle", "tiktok_tier", "gender", "post_engagement_rate")
-        .distinct()
-    )
-    return reduced.groupBy("tiktok_tier", "gender").agg(
+        .distinct(), "post-rates")
+    keys = ("tiktok_tier", "gender")
+    per_tier = reduced.groupBy(*keys).agg(
         F.count_distinct("media_id").cast("bigint").alias("posts"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.avg("post_engagement_rate").alias("mean_rate"),
-        _lower_median("post_engagement_rate").cast("double").alias("median_rate"),
         F.max("post_engagement_rate").alias("max_rate"),
     )
+    return add_quantiles(per_tier, reduced, keys, "post_engagement_rate", {"median_rate": "0.5"}).select(
+        *keys, "posts", "rows", "mean_rate", "median_rate", "max_rate")
 
 
 def engagement_by_flavour(engagement: DataFrame) -> DataFrame:

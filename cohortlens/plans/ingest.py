@@ -212,17 +212,17 @@ def upsert_post_latest(spark: SparkSession, state_path: str, batch: DataFrame,
                        buckets: int = BUCKETS) -> None:
     """Merge one batch into the stored post state.
 
-    ``seen_posts`` holds the (media_id, created_at) pairs that were merged, by fetch date, so that
-    a replayed batch changes nothing; only the dates that the batch brings are read.
+    ``seen_posts`` holds the (media_id, created_at) pairs that were merged, by month, so that a
+    replayed batch changes nothing; only the months that the batch brings are read.
     """
     with temporary_tables():
         tables = TableStore(spark, state_path)
         slot, buckets = _buckets(tables, "media_id", buckets)
-        date = D.utc_date(F.col("created_at"))
+        month = F.date_format("created_at", "yyyy-MM")
         fresh = stored(tables.new_rows("seen_posts", stored(batch, "post-batch"),
-                                       ["media_id", "created_at"], date), "new-posts")
+                                       ["media_id", "created_at"], month), "new-posts")
         current = tables.read("latest_posts", POST_LATEST_SCHEMA, slots_of(fresh, slot))
-        tables.commit(Change("seen_posts", fresh.select("media_id", "created_at"), date),
+        tables.commit(Change("seen_posts", fresh.select("media_id", "created_at"), month),
                       Change("latest_posts", merge_post_latest(current, fresh), slot, replace=True),
                       buckets=buckets)
 

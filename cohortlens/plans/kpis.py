@@ -18,6 +18,8 @@ from cohortlens.functions import dates as D
 from cohortlens.functions import parsing as X
 from cohortlens.operators import activity as A
 from cohortlens.operators import profiles as PR
+from cohortlens.operators.quantiles import add_quantiles
+from cohortlens.session import stored
 
 
 def _dated_user_days(app_events: DataFrame, as_of) -> DataFrame:
@@ -200,17 +202,17 @@ def session_length_distribution(app_events: DataFrame) -> DataFrame:
         A.filter_events(app_events, (P.SESSION_EVENT,))
         .where(F.col("event_prop_session_length").isNotNull())
         .select("event_id", "created_at_timestamp", "event_prop_session_length"))
-    lengths = sessions.select(
+    lengths = stored(sessions.select(
         D.utc_date(F.col("created_at_timestamp")).alias("session_date"),
-        X.strict_decimal(F.col("event_prop_session_length"), "session length").alias("len"))
-    return lengths.groupBy("session_date").agg(
+        X.strict_decimal(F.col("event_prop_session_length"), "session length").alias("len")),
+        "session-lengths")
+    per_date = lengths.groupBy("session_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         F.sum("len").cast(X.DECIMAL).alias("total_seconds"),
         F.min("len").cast(X.DECIMAL).alias("min_seconds"),
         F.max("len").cast(X.DECIMAL).alias("max_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY len)").cast(X.DECIMAL)
-        .alias("median_seconds"),
     )
+    return add_quantiles(per_date, lengths, ["session_date"], "len", {"median_seconds": "0.5"})
 
 
 def user_activity_span(users: DataFrame, app_events: DataFrame) -> DataFrame:
@@ -335,14 +337,13 @@ def creator_scorecard(users: DataFrame, responses: DataFrame, ledger: DataFrame,
     tables are then outer-combined, so no source is multiplied by another.
     """
     answered = F.col("influencer_response_status") == "Influencer answered"
-    resp = (
-        responses.withColumn("user_id", X.whole_id_of(F.col("creator_id")))
-        .withColumn("_delay", F.when(answered, F.col("time_diff_seconds")))
-        .groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("threads"),
-            F.count_if(answered).alias("answered"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _delay)").alias("median_delay"))
-    )
+    threads = stored(responses.select(
+        X.whole_id_of(F.col("creator_id")).alias("user_id"), answered.alias("is_answered"),
+        F.when(answered, F.col("time_diff_seconds")).alias("delay")), "creator-threads")
+    resp = add_quantiles(
+        threads.groupBy("user_id").agg(F.count(F.lit(1)).alias("threads"),
+                                       F.count_if("is_answered").alias("answered")),
+        threads, ["user_id"], "delay", {"median_delay": "0.5"})
     fees = ledger.where(F.col("role_type") == "creator").groupBy("user_id").agg(
         F.sum("revenue").alias("creator_fees"),
         F.count_distinct("transaction_date").alias("paid_days"))

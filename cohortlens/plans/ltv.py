@@ -18,6 +18,8 @@ from cohortlens import presets as P
 from cohortlens.functions import dates as D
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
+from cohortlens.operators.quantiles import add_quantiles
+from cohortlens.session import stored
 
 MONEY = "decimal(38,2)"
 USER_KEYS = ("user_id", "role_type")
@@ -167,17 +169,17 @@ def time_to_first_payment(segments: DataFrame, ledger: DataFrame) -> DataFrame:
     firsts = ledger.groupBy(*USER_KEYS).agg(F.min("transaction_date").alias("first_date"))
     members = segments.where(F.col("is_live") & F.col("role_type").isNotNull()).select(
         "user_id", "role_type", "registration_date")
-    days = members.join(firsts, list(USER_KEYS)).withColumn(
-        "days", F.datediff(F.col("first_date"), F.col("registration_date")))
-    return days.groupBy(
-        D.month_start(F.col("registration_date")).alias("registration_month"), "role_type"
-    ).agg(
+    days = stored(members.join(firsts, list(USER_KEYS)).select(
+        D.month_start(F.col("registration_date")).alias("registration_month"), "role_type",
+        F.datediff(F.col("first_date"), F.col("registration_date")).alias("days")), "days-to-payment")
+    keys = ("registration_month", "role_type")
+    per_month = days.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("payers"),
         F.avg("days").alias("mean_days"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int")
-        .alias("median_days"),
         F.count_if(F.col("days").between(0, 30)).cast("bigint").alias("within_30_days"),
     )
+    return add_quantiles(per_month, days, keys, "days", {"median_days": "0.5"}).select(
+        *keys, "payers", "mean_days", "median_days", "within_30_days")
 
 
 def ledger_report(payments: DataFrame, users: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
+PUBLISHED_DATES = (dt.date(2024, 5, 31), DEFAULT_AS_OF)
 
 # The nine app events that count as a user being active on a day.
 ACTIVITY_EVENTS = (

@@ -1,7 +1,7 @@
-"""Table schemas, readers and writers."""
+"""Table schemas, readers and maintained tables."""
 
-from cohortlens.sources.sinks import write_report_for, write_table
+from cohortlens.sources.store import Change, TableStore
 from cohortlens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, read_table, schema_of, table_path
 
-__all__ = ["SCHEMAS", "TABLE_NAMES", "Tables", "read_table", "schema_of", "table_path",
-           "write_table", "write_report_for"]
+__all__ = ["SCHEMAS", "TABLE_NAMES", "Change", "TableStore", "Tables", "read_table", "schema_of",
+           "table_path"]

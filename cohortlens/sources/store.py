@@ -15,6 +15,7 @@ Nothing is overwritten or removed. Folders that no commit lists any more can be
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Iterable, Sequence
@@ -22,6 +23,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A slot that rows are only added to is rewritten as one folder when it has this many.
 MOST_FOLDERS = 16
@@ -97,8 +99,13 @@ class TableStore:
         """The slots that a table has rows in."""
         return sorted(slot for name, slot in self._folders if name == table)
 
-    def read(self, table: str, schema: str, slots: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only the given slots of it; no other files are opened."""
+    def read(self, table: str, schema: str | StructType | None = None,
+             slots: Iterable[str] | None = None) -> DataFrame:
+        """A table, or only the given slots of it; no other files are opened.
+
+        Without ``schema`` it has the columns that it was last written with.
+        """
+        schema = schema or StructType.fromJson(json.loads(self.marks[f"schema of {table}"]))
         wanted = self.slots(table) if slots is None else slots
         paths = [os.path.join(self.path, folder)
                  for slot in wanted for folder in self._folders.get((table, slot), ())]
@@ -146,7 +153,8 @@ class TableStore:
                 rows = self.spark.read.schema(change.rows.schema).parquet(*paths)
                 folders |= {(change.table, slot): (folder,)
                             for slot, folder in self._write(change.table, rows, change.slot).items()}
-        marks = self.marks | {name: str(value) for name, value in marks.items()}
+        marks = (self.marks | {f"schema of {c.table}": c.rows.schema.json() for c in changes}
+                 | {name: str(value) for name, value in marks.items()})
         self._log(self.number + 1, folders, marks)
         self.number, self._folders, self.marks = self.number + 1, folders, marks
 

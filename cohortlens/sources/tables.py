@@ -42,6 +42,10 @@ SCHEMAS: dict[str, str] = {
         "id BIGINT, user_id BIGINT, handle STRING, followers BIGINT, engagement_rate DOUBLE, "
         "created_at TIMESTAMP"
     ),
+    "payment_amounts": (
+        "transaction_id STRING, gross_amount DECIMAL(18,2), refunded_transaction_id STRING"
+    ),
+    "app_installs": "install_id BIGINT, device_id BIGINT, user_id BIGINT, installed_at TIMESTAMP",
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
