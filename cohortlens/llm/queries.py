@@ -20,10 +20,10 @@ from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.near_vectors import linked_vectors
 from cohortlens.llm.packing import pack_sequences
-from cohortlens.llm.personal_data import find_personal_data
+from cohortlens.llm.personal_data import STRICT, find_personal_data
 from cohortlens.llm.repeats import remove_repeated_passages
 from cohortlens.llm.secrets import find_secrets
-from cohortlens.llm.spans import described
+from cohortlens.llm.spans import by_kind, described
 from cohortlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cohortlens.llm.vectors import is_finite
 from cohortlens.session import prepare_session
@@ -107,7 +107,7 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
         F.sha2(described(F.col("base")), 256).alias("base_sha256"),
-        described(F.concat("base", "added")).alias("spans"))
+        described(by_kind(F.concat("base", "added"), STRICT)).alias("spans"))
 
 
 def held_out(doc_id: str) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +50,12 @@ def of_kind(spans: Column, kind: str, order: int) -> Column:
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"),
         F.lit(kind).alias("kind"), s["match"].alias("match")))
+
+
+def by_kind(spans: Column, kinds: Iterable[str]) -> Column:
+    """Sort spans by kind, in the given order and other kinds after them by name, and then by start."""
+    place = F.create_map(*[F.lit(x) for pair in zip(kinds, count()) for x in pair])
+    keyed = F.transform(spans, lambda s: F.struct(
+        F.coalesce(place[s["kind"]], F.lit(1000)).alias("place"), s["kind"].alias("kind"),
+        s["start"].alias("start"), s["end"].alias("end")))
+    return F.array_sort(keyed)
