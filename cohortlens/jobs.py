@@ -19,7 +19,9 @@ from cohortlens.functions import dates as D
 from cohortlens.operators import activity as A
 from cohortlens.operators import ledger as LG
 from cohortlens.operators import profiles as PR
+from cohortlens.plans import active_bitmaps as AB
 from cohortlens.plans import anonymise as AN
+from cohortlens.plans import audience as AU
 from cohortlens.plans import churn as CH
 from cohortlens.plans import clusters as CL
 from cohortlens.plans import engagement as EN
@@ -31,6 +33,7 @@ from cohortlens.plans import ingest as IN
 from cohortlens.plans import kpis as K
 from cohortlens.plans import ltv as LV
 from cohortlens.plans import publish as PB
+from cohortlens.plans import refunds as RF
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import quality as Q
 from cohortlens.plans import response_model as RM
@@ -414,6 +417,67 @@ def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.creator_scorecard(t.users, _responses(t), _ledger(t), _engagement(t))
 
 
+# --- growth, refunds and campaigns ----------------------------------------------------------
+
+def weekly_growth_accounting(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """New, retained, returned and lost users per complete week."""
+    return AU.weekly_growth_accounting(_tables(spark, base_dir).app_events, as_of)
+
+
+def approx_audience_overlap(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Estimated active users that any two weeks have in common."""
+    return AU.approx_audience_overlap(_tables(spark, base_dir).app_events, as_of)
+
+
+def payment_conversion_curve(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Share of brands and creators with a first fee by day since registration."""
+    t = _tables(spark, base_dir)
+    return AU.payment_conversion_curve(_segments(t), _ledger(t), t.payments, as_of)
+
+
+def brand_retention(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Weekly return rate of brands after their first fee."""
+    return AU.brand_retention(_ledger(_tables(spark, base_dir)), as_of)
+
+
+def sessions_since_install(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Sessions per creator by date of the first app install and days since."""
+    t = _tables(spark, base_dir)
+    creators = RT.live_creator_ids(t.users)
+    return AU.sessions_since_install(creators, RT.user_daily_activity(t.users, t.app_events), t.app_installs,
+                                     A.log_start(t.app_events), as_of)
+
+
+def gross_merchandise_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly gross value of brand charges, refunds, fees and take rate."""
+    t = _tables(spark, base_dir)
+    return RF.gross_merchandise_value(t.payments, t.users, t.payment_amounts)
+
+
+def ltv_net_of_refunds(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF, weeks: int = 26) -> DataFrame:
+    """Fees of each paying user's first weeks with refunds taken off."""
+    t = _tables(spark, base_dir)
+    return RF.ltv_net_of_refunds(_ledger(t), t.payments, t.payment_amounts, as_of, weeks)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disagreements between the payment ledger and the processor's gross amounts."""
+    t = _tables(spark, base_dir)
+    return RF.payment_reconciliation(t.payments, t.payment_amounts)
+
+
+def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each campaign delivered: deals, posts, creators, plays and interactions."""
+    t = _tables(spark, base_dir)
+    return EN.campaign_results(t.deals, t.deal_media, t.post_snapshots)
+
+
+def engagement_growth_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement rate by post age and follower tier, from the last known follower counts."""
+    t = _tables(spark, base_dir)
+    return EN.engagement_growth_curve(t.post_snapshots, t.account_snapshots, t.users)
+
+
 # --- data quality ---------------------------------------------------------------------------
 
 def validate_dimensions(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
@@ -530,6 +594,15 @@ def refresh_daily_activity(spark: SparkSession, base_dir: str, batches: int = 4,
     return INC.read_daily_activity(t.users, state)
 
 
+def refresh_rolling_active_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF, days: int = 30,
+                                 batches: int = 4, state: str | None = None) -> DataFrame:
+    """Exact daily and trailing active users from bitmaps that are kept current batch by batch."""
+    t = _tables(spark, base_dir)
+    state = state or INC.new_state_folder(spark, "active-bitmaps")
+    _merge_batches(t.app_events, batches, lambda df, _: AB.add_active_users(df, state))
+    return AB.rolling_active_users(spark, state, as_of, days)
+
+
 # --- streaming ------------------------------------------------------------------------------
 #
 # A stream also keeps its checkpoint in the ``state`` folder, so a later call reads new files only.

@@ -82,6 +82,14 @@ def fee_revenue_ledger(payments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def brand_charges(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments that meet every rule of a brand's fee entry except the one on the fee, once each."""
+    charges = _side_columns(payments.dropDuplicates(["transaction_id"])).where("_brand")
+    return with_parties(charges, users).where(
+        F.col("payer_undeleted") & F.col("payer_real") & F.col("payee_undeleted") & F.col("payee_real")
+        & (F.col("payer_role") == P.ROLE_BRAND)).select(payments.columns)
+
+
 def ledger_entries(payments: DataFrame, users: DataFrame) -> DataFrame:
     """The fee ledger with its published columns only."""
     return fee_revenue_ledger(payments, users).drop("counterparty_id")

@@ -14,12 +14,15 @@ prolific creator over their snapshot days.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import dates as D
 from cohortlens.functions import labels as L
 from cohortlens.operators import profiles as PR
+from cohortlens.operators.asof import with_last_known
 from cohortlens.operators.quantiles import add_quantiles
 from cohortlens.session import stored
 
@@ -283,3 +286,54 @@ def post_daily_deltas(post_snapshots: DataFrame) -> DataFrame:
         "like_count", (F.col("like_count") - F.lag("like_count").over(prev)).alias("like_delta"),
         "play_count", (F.col("play_count") - F.lag("play_count").over(prev)).alias("play_delta"),
     )
+
+
+def engagement_growth_curve(post_snapshots: DataFrame, account_snapshots: DataFrame, users: DataFrame,
+                            last_age: int = 90) -> DataFrame:
+    """Engagement rate by age of the post and follower tier of its account.
+
+    A post's last fetch of a day is set against the last follower count known at that time, so days
+    without an account fetch count too.
+    """
+    day = D.utc_date(F.col("created_at"))
+    age = F.datediff(day, D.utc_date(F.col("date_posted")))
+    reading = F.struct("created_at", "user_id", sum(
+        (F.col(c) for c in ("comment_count", "share_count", "save")), F.col("like_count")).alias("interactions"))
+    readings = post_snapshots.where(age.between(0, last_age)).groupBy(
+        "media_id", day.alias("day"), age.alias("post_age")).agg(F.max_by(reading, "created_at").alias("last"))
+    accounts = users.where(F.col("tiktok_user_insights_id").isNotNull()).select(
+        F.col("id").alias("user_id"), F.col("tiktok_user_insights_id").alias("account"))
+    readings = readings.select("post_age", "last.*").where("interactions is not null").join(accounts, "user_id")
+    history = account_snapshots.where("followers > 0").select(F.col("id").alias("account"), "created_at", "followers")
+    rates = with_last_known(readings, history, "account", "created_at", "followers").where("followers is not null")
+    rates = stored(rates.select(
+        L.peak_follower_tier(F.col("followers")).alias("tiktok_tier"), "post_age",
+        (F.col("interactions") / F.col("followers")).alias("rate")), "daily-rates")
+    keys = ("tiktok_tier", "post_age")
+    curve = rates.groupBy(*keys).agg(F.count("*").alias("readings"), F.avg("rate").alias("mean_rate"))
+    return add_quantiles(curve, rates, keys, "rate", {"median_rate": "0.5"})
+
+
+def campaign_results(deals: DataFrame, deal_media: DataFrame, post_snapshots: DataFrame) -> DataFrame:
+    """Deals, posts, creators and peak interactions of each campaign.
+
+    Counters are reduced to one row per post before they meet campaigns; a post counts once in
+    each campaign that it belongs to.
+    """
+    owned = deals.select(F.col("id").alias("lwt_id"), F.col("parent_job_id").alias("campaign_id"))
+    media = owned.join(deal_media, "lwt_id")
+    posts = media.where("platform = 'tiktok'").select("campaign_id", "media_id").distinct()
+    peaks = post_snapshots.groupBy("media_id").agg(*[F.max(c).alias(c) for c in COUNTERS])
+    names = dict(zip(COUNTERS, ("likes", "comments", "plays", "shares", "saves")))
+    parts = [
+        owned.groupBy("campaign_id").agg(F.count("*").alias("deals")),
+        media.groupBy("campaign_id").agg(F.count_distinct("lwt_id").alias("delivered_deals")),
+        posts.groupBy("campaign_id").agg(F.count("*").alias("tiktok_posts")),
+        posts.join(peaks, "media_id").groupBy("campaign_id").agg(
+            F.count("*").alias("measured_posts"), *[F.sum(c).alias(name) for c, name in names.items()]),
+        posts.join(post_snapshots.select("media_id", "user_id").distinct(), "media_id")
+        .groupBy("campaign_id").agg(F.count_distinct("user_id").alias("creators"))]
+    joined = reduce(lambda one, two: one.join(two, "campaign_id", "left"), parts)
+    order = ("deals", "delivered_deals", "tiktok_posts", "measured_posts", "creators", "plays", "likes",
+             "comments", "shares", "saves")
+    return joined.select("campaign_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in order])
