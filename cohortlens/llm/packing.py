@@ -107,7 +107,7 @@ def pack_sequences(docs: DataFrame, n_ids: int, length: int = 2048, pad: int = 0
     * ``doc_ids, doc_offsets``: where each segment comes from, which restores every document;
     * ``sequence_id``: a number of its own.
 
-    Null and empty documents fill no segment. Rows that share an id, or have none, are packed
+    Null and empty documents fill no segment; an id of ``n_ids`` or more fails the run. Rows that share an id, or have none, are packed
     like any other. Other columns are ignored.
     """
     dtype = id_type(max(n_ids, length))
@@ -124,7 +124,10 @@ def pack_sequences(docs: DataFrame, n_ids: int, length: int = 2048, pad: int = 0
                     if row.values is None:
                         continue
                     ids.append(doc)
-                    found.append(row.values.to_numpy(zero_copy_only=False).astype(dtype))
+                    tokens = row.values.to_numpy(zero_copy_only=False)
+                    if len(tokens) and not 0 <= tokens.min() <= tokens.max() < n_ids:
+                        raise ValueError(f"document {doc} has token ids outside 0 to {n_ids - 1}")
+                    found.append(tokens.astype(dtype))
                     held += len(found[-1])
                     if held >= BLOCK_TOKENS:
                         yield from _packed(ids, found, length, pad, dtype)
