@@ -697,4 +697,4 @@ def response_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def engagement_rate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted peak engagement rate of matured deal-linked posts from early signals."""
     t = _tables(spark, base_dir)
-    return EM.engagement_rate_model(_engagement(t), t.post_snapshots)
+    return EM.engagement_rate_model(_engagement(t), t.post_snapshots, t.account_snapshots, t.users)

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import dates as D
+from cohortlens.functions import labels as L
+from cohortlens.operators.asof import with_last_known
 from cohortlens.plans import modeling as M
 from cohortlens.plans.engagement import distinct_post_snapshots
 from cohortlens.session import checkpoint_dir
@@ -43,6 +45,24 @@ def early_post_metrics(post_snapshots: DataFrame) -> DataFrame:
             .groupBy("media_id").agg(*[F.max(m).alias(f"early_{m}") for m in METRICS]))
 
 
+def with_early_followers(engagement: DataFrame, post_snapshots: DataFrame, account_snapshots: DataFrame,
+                         users: DataFrame) -> DataFrame:
+    """Replace ``followers`` and ``tiktok_tier`` by what was known when the early days ended.
+
+    The report's own counts are peaks of the weeks that are to be predicted.
+    """
+    accounts = users.select(F.col("id").alias("user_id"), F.col("tiktok_user_insights_id").alias("account"))
+    posts = post_snapshots.groupBy("media_id").agg(
+        F.max("user_id").alias("user_id"),
+        F.to_timestamp(F.date_add(D.utc_date(F.min("date_posted")), EARLY_LAST_DAY + 1)).alias("created_at"))
+    history = account_snapshots.where("followers > 0").select(F.col("id").alias("account"), "created_at", "followers")
+    known = with_last_known(posts.join(accounts, "user_id"), history, "account", "created_at", "followers")
+    return engagement.drop("followers", "tiktok_tier").join(
+        known.select("media_id", "followers", F.when(
+            F.col("followers").isNotNull(), L.peak_follower_tier(F.col("followers"))).alias("tiktok_tier")),
+        "media_id", "left")
+
+
 def engagement_features(engagement: DataFrame, post_snapshots: DataFrame) -> DataFrame:
     """One row per engagement-report row with model features and the target rate."""
     early = early_post_metrics(post_snapshots)
@@ -101,6 +121,8 @@ def engagement_predictions(features: DataFrame, reg_param: float = 0.01) -> Data
                          F.lit(r2).cast("double").alias("holdout_r2"))
 
 
-def engagement_rate_model(engagement: DataFrame, post_snapshots: DataFrame) -> DataFrame:
+def engagement_rate_model(engagement: DataFrame, post_snapshots: DataFrame, account_snapshots: DataFrame,
+                          users: DataFrame) -> DataFrame:
     """Predicted peak engagement rate of every matured deal-linked post and flavour."""
-    return engagement_predictions(engagement_features(engagement, post_snapshots))
+    early = with_early_followers(engagement, post_snapshots, account_snapshots, users)
+    return engagement_predictions(engagement_features(early, post_snapshots))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
-from builders import table, ts
+from builders import table, ts, user
 
 from cohortlens.plans.engagement_model import (
-    METRICS, early_post_metrics, engagement_features, engagement_predictions)
+    METRICS, early_post_metrics, engagement_features, engagement_predictions,
+    with_early_followers)
 
 ENGAGEMENT = ("media_id string, user_id bigint, flavour_id bigint, gender string, "
               "tiktok_tier string, age_when_posted int, followers bigint, "
@@ -38,6 +39,19 @@ def test_early_metrics_use_first_days_only(spark):
         0.0, 0.0, "none", "unknown")
 
 
+def test_followers_of_later_weeks_are_not_used(spark):
+    posts = table(spark, "post_snapshots", [("m1", 1, ts(2024, 3, 1, 10), ts(2024, 3, 20), 1, 1, 1, 1, 1),
+                                            ("m2", 2, ts(2024, 3, 1), ts(2024, 3, 20), 1, 1, 1, 1, 1)])
+    accounts = table(spark, "account_snapshots", [
+        (7, 1, "h", n, None, ts(2024, *day)) for n, day in ((9_000, (2, 1)), (20_000, (3, 4)), (900_000, (3, 5, 1)))])
+    users = table(spark, "users", [user(1, 1, account=7), user(2, 1, account=8)])
+    engagement = spark.createDataFrame([("m1", 1, 7, "Female", "Macro", 25, 900_000, 0.1),
+                                        ("m2", 2, 7, "Female", "Macro", 25, 900_000, 0.1)], ENGAGEMENT)
+    early = with_early_followers(engagement, posts, accounts, users)
+    assert {r.media_id: (r.followers, r.tiktok_tier) for r in early.collect()} == {
+        "m1": (20_000, "Micro"), "m2": (None, None)}
+
+
 FEATURES = ("media_id string, user_id bigint, flavour_id bigint, gender string, tiktok_tier string, "
             "flavour string, age_when_posted double, log_followers double, "
             "has_early_snapshot double, "
