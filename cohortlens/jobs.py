@@ -31,7 +31,9 @@ from cohortlens.plans import graph as GR
 from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
 from cohortlens.plans import kpis as K
+from cohortlens.plans import length_sketches as LS
 from cohortlens.plans import ltv as LV
+from cohortlens.plans import navigation as NV
 from cohortlens.plans import publish as PB
 from cohortlens.plans import refunds as RF
 from cohortlens.plans import responsiveness as RS
@@ -435,6 +437,18 @@ def payment_conversion_curve(spark: SparkSession, base_dir: str, as_of=P.DEFAULT
     return AU.payment_conversion_curve(_segments(t), _ledger(t), t.payments, as_of)
 
 
+def cohort_retention_by_flavour(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Daily retention of creators, split by the campaign flavours of their first deal."""
+    t = _tables(spark, base_dir)
+    flavours = RT.first_deal_flavours(t.app_events, t.deals, t.campaign_flavours)
+    return RT.cohort_retention_by_flavour(t.users, t.app_events, flavours, as_of)
+
+
+def navigation_flow(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Which event follows which within a visit, and where visits start and end."""
+    return NV.navigation_flow(_tables(spark, base_dir).app_events, gap_minutes)
+
+
 def brand_retention(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Weekly return rate of brands after their first fee."""
     return AU.brand_retention(_ledger(_tables(spark, base_dir)), as_of)
@@ -594,6 +608,15 @@ def refresh_daily_activity(spark: SparkSession, base_dir: str, batches: int = 4,
     return INC.read_daily_activity(t.users, state)
 
 
+def refresh_monthly_session_lengths(spark: SparkSession, base_dir: str, batches: int = 4,
+                                    state: str | None = None) -> DataFrame:
+    """Estimated quantiles of session length per month, from sketches kept current per date."""
+    t = _tables(spark, base_dir)
+    state = state or INC.new_state_folder(spark, "length-sketches")
+    _merge_batches(t.app_events, batches, lambda df, _: LS.add_sessions(df, state))
+    return LS.monthly_session_lengths(spark, state)
+
+
 def refresh_rolling_active_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF, days: int = 30,
                                  batches: int = 4, state: str | None = None) -> DataFrame:
     """Exact daily and trailing active users from bitmaps that are kept current batch by batch."""

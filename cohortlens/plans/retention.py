@@ -108,6 +108,44 @@ def retention_report(users, profile_insights, user_locations, locations, app_eve
     return cohort_retention(members, activity, as_of)
 
 
+def first_deal_flavours(app_events: DataFrame, deals: DataFrame, campaign_flavours: DataFrame) -> DataFrame:
+    """``user_id, flavour_id``: the distinct flavours of the campaign of each creator's first deal.
+
+    Deal events tie creators to deals; the earliest created live deal counts, ties by id.
+    """
+    links = A.filter_events(app_events, P.DEAL_EVENTS).select(
+        X.whole_id_of(F.coalesce(X.to_decimal(F.col("event_prop_creator_id")), X.to_decimal(F.col("user_id"))))
+        .alias("user_id"), X.to_whole_id(F.col("event_prop_lwt_id")).alias("deal_id")).dropna().distinct()
+    live = deals.where(F.col("deleted_at").isNull()).select(
+        F.col("id").alias("deal_id"), F.struct("created_at", "id", "parent_job_id").alias("deal"))
+    first = links.join(live, "deal_id").groupBy("user_id").agg(F.min("deal").alias("deal"))
+    return first.select("user_id", F.col("deal.parent_job_id").alias("campaign_id")).join(
+        campaign_flavours.distinct(), "campaign_id").select("user_id", "flavour_id")
+
+
+def cohort_retention_by_flavour(users: DataFrame, app_events: DataFrame, flavours: DataFrame,
+                                as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Daily retention of creators per registration date and flavour of their first deal.
+
+    A creator counts under each of their ``flavours``, or under null without one.
+    """
+    as_of_d, keys = D.date_lit(as_of), ["registration_date", "flavour"]
+    # Flavours are wrapped, so that "none" is a value that joins and groups like any other.
+    members = users.join(live_creator_ids(users).withColumnRenamed("user_id", "id"), "id", "left_semi").select(
+        F.col("id").alias("user_id"), D.utc_date(F.col("created_at")).alias("registration_date")).where(
+        F.col("registration_date") <= as_of_d).join(flavours, "user_id", "left").select(
+        "user_id", "registration_date", F.struct("flavour_id").alias("flavour"))
+    spine = members.groupBy(*keys).agg(F.count("*").alias("eligible_users")).withColumn(
+        "days_since_registered", F.explode(F.sequence(F.lit(0), F.datediff(as_of_d, "registration_date"))))
+    active = A.activity_user_days(app_events).where(F.col("activity_date") <= as_of_d).join(
+        members, "user_id").groupBy(*keys, F.datediff("activity_date", "registration_date").alias(
+            "days_since_registered")).agg(F.count("*").alias("retained_users"))
+    joined = spine.join(active, [*keys, "days_since_registered"], "left")
+    retained = F.coalesce("retained_users", F.lit(0))
+    return joined.select("registration_date", "flavour.flavour_id", "days_since_registered", "eligible_users",
+                         retained.alias("retained_users"), (retained / F.col("eligible_users")).alias("retention_rate"))
+
+
 def live_creator_ids(users: DataFrame) -> DataFrame:
     """``user_id`` of the retention population, from the user table alone."""
     return users.where(

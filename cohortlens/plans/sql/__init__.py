@@ -15,7 +15,7 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The reference SQL text of a report; ``{other}`` in it stands for the statement of another one."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    return re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), text)
+    return re.sub(r"\{([a-z_]{4,})\}", lambda other: reference_sql(other[1]), text)
 
 
 def available() -> list[str]:

@@ -14,6 +14,8 @@ from cohortlens.plans import active_bitmaps as AB
 from cohortlens.plans import audience as AU
 from cohortlens.plans import engagement as EN
 from cohortlens.plans import kpis as K
+from cohortlens.plans import length_sketches as LS
+from cohortlens.plans import navigation as NV
 from cohortlens.plans import refunds as RF
 from cohortlens.sources.tables import read_table
 
@@ -158,3 +160,28 @@ def test_bitmaps_equal_the_exact_report_after_late_events(spark, small_dir, tmp_
 def test_no_events_give_no_dates(spark, tmp_path):
     AB.add_active_users(table(spark, "app_events", []), str(tmp_path))
     assert AB.rolling_active_users(spark, str(tmp_path), D(2024, 6, 30)).collect() == []
+
+
+def test_monthly_lengths_from_daily_sketches(spark, tmp_path):
+    """A month of merged sketches stays within 1 % of the ranks, with late and repeated batches."""
+    pick = random.Random(1)
+    lengths = [round(pick.lognormvariate(5, 1), 3) for _ in range(20_000)]
+    events = table(spark, "app_events", [
+        event(i, 1, "Session Concluded", ts(2024, 5, 1 + i % 30), length=str(n)) for i, n in enumerate(lengths)])
+    late = F.col("event_id") % 4 == 0
+    for part in (events.where(~late), events.where(late), events):
+        LS.add_sessions(part, str(tmp_path))
+    [month] = LS.monthly_session_lengths(spark, str(tmp_path)).collect()
+    assert (month.month, month.sessions) == (D(2024, 5, 1), len(lengths))
+    for share, found in ((0.25, month.p25_seconds), (0.5, month.p50_seconds), (0.75, month.p75_seconds), (0.9, month.p90_seconds)):
+        assert abs(sum(n <= found for n in lengths) - share * len(lengths)) <= 0.01 * len(lengths)
+
+
+def test_visits_end_after_a_pause(spark):
+    at = lambda e, user_id, name, minute, second=0: event(e, user_id, name, ts(2024, 5, 1, minute // 60, minute % 60, second))
+    events = table(spark, "app_events", [
+        at(1, "a", "x", 0), at(1, "a", "x", 0), at(3, "a", "y", 30), at(2, "a", "x", 30), at(4, "a", "x", 60, 1),
+        at(5, "b", "x", 5), at(6, None, "x", 5)])
+    # a: x, x, y, then a pause of 30 minutes and a second, then x; b: x
+    found = {(r.from_event, r.to_event): (r.transitions, r.users) for r in NV.navigation_flow(events).collect()}
+    assert found == {(None, "x"): (3, 2), ("x", "x"): (1, 1), ("x", "y"): (1, 1), ("y", None): (1, 1), ("x", None): (2, 2)}

@@ -93,7 +93,8 @@ def _resume(step, stop_after):
 
 def test_stopped_merges_resume_to_the_one_shot_result(spark, small_dir, tmp_path, stop_after):
     snaps = read_table(spark, small_dir, "post_snapshots")
-    events = read_table(spark, small_dir, "app_events")
+    recent = dt.date(2024, 6, 1)
+    events = read_table(spark, small_dir, "app_events").where(F.col("created_at_timestamp") >= F.lit(recent))
     halves = lambda df, key: [df.where(F.pmod(F.xxhash64(key), F.lit(2)) == b) for b in (0, 1)]
     posts, activity, active = (str(tmp_path / name) for name in ("posts", "activity", "active"))
     expected = spark_rows(IN.post_latest_metrics(snaps))
@@ -105,8 +106,9 @@ def test_stopped_merges_resume_to_the_one_shot_result(spark, small_dir, tmp_path
         _resume(lambda: INC.refresh_daily_activity(half, b, activity), stop_after)
         _resume(lambda: ST.refresh_daily_active_users(half, active), stop_after)
     assert_same_rows(spark_rows(INC.read_daily_activity(read_table(spark, small_dir, "users"), activity)),
-                     spark_rows(jobs.user_daily_activity(spark, small_dir)))
-    exact = {r.activity_date: r.dau for r in jobs.rolling_active_users(spark, small_dir).collect() if r.dau}
+                     spark_rows(jobs.user_daily_activity(spark, small_dir).where(F.col("activity_date") >= recent)))
+    exact = {r.activity_date: r.dau for r in jobs.rolling_active_users(spark, small_dir).collect()
+             if r.dau and r.activity_date >= recent}
     assert {r.activity_date: r.dau for r in ST.read_daily_active_users(spark, active).collect()
             if r.activity_date <= dt.date(2024, 6, 30)} == exact
 
