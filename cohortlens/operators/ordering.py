@@ -25,8 +25,8 @@ from cohortlens.session import checkpoint_dir
 
 
 def position_in_group(df: DataFrame, group_col: str, order_cols: Sequence[str | Column],
-                      name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group.
+                      name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group, of type ``kind``.
 
     Ordering follows ``order_cols`` ascending; they must make the order total
     within a group (add a unique tie-break). NULL is a group of its own.
@@ -52,6 +52,6 @@ def position_in_group(df: DataFrame, group_col: str, order_cols: Sequence[str |
         slices,
         (F.col("_slice") == F.col("_s")) & F.col(group_col).eqNullSafe(F.col("_g")),
     )
-    position = (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast("int")
+    position = (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast(kind)
     return joined.withColumn(name, position).drop("_slice", "_seq", "_s", "_g", "_first",
                                                   "_before")
