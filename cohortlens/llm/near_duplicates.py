@@ -221,8 +221,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     A shingle is a run of ``length`` words, with A-Z in lower case. Two documents belong to
     one group when a chain of such similar pairs joins them. Returns one row per document:
     ``doc_id, n_shingles`` and ``component_id``, the smallest id of the group. Documents
-    without words, null texts included, stand alone. Ids must be unique; rows without
-    one are left out, and columns other than the two named are ignored.
+    without words, null texts included, stand alone, and so do rows without an id, whose
+    ``component_id`` is null. Ids must be unique; columns other than the two named are ignored.
 
     1. Documents with equal shingle sets collapse into the smallest of them.
     2. Of the others, those that agree on a band of their signatures become candidates.
@@ -232,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     4. Connected components over the forests give the groups.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    docs = docs.where("doc_id is not null")
+    unnamed, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     signed = stored(sign_documents(docs, length), "signatures")
     contents = stored(
         signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")),
@@ -272,4 +272,6 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80,
         signed.select("doc_id", "n_shingles", "content")
         .join(stored(first, "content-groups"), "content", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .unionByName(sign_documents(unnamed, length).select(
+            "doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
     )

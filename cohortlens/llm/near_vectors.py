@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.vectors import as_matrix, dimensions, is_finite
 from cohortlens.operators.components import connected_components
+from cohortlens.operators.ordering import position_in_group
 from cohortlens.session import stored
 
 #: Leading principal dimensions that make up the grid.
 GRID_DIMENSIONS = 12
-#: Places in the sorted sequence hold the partition above bit 33 and the row in it below.
-#: A block has 2 ** 12 places; further up, intervals grow by these bits.
-BLOCK_BITS, INTERVAL_BITS = 12, (17, 33, 40, 47, 54, 63)
+#: A block has 2 ** 12 places of the sorted sequence; further up, intervals grow by these bits.
+BLOCK_BITS, INTERVAL_BITS = 12, (17, 22, 27, 32, 37, 42, 63)
 
 
 def unit_rows(column: pa.Array, dims: int) -> np.ndarray:
@@ -75,9 +75,9 @@ def in_grid_order(vectors: DataFrame, dims: int, reach: float) -> DataFrame:
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema]
     located = vectors.mapInArrow(
         locate, ", ".join([*fields, "cells array<int>", *[f"{n} double" for n in names]]))
-    return stored(
-        located.repartitionByRange("cells", "key").sortWithinPartitions("cells", "key")
-        .drop("cells").withColumn("place", F.monotonically_increasing_id()), "grid-order")
+    # Places have no gaps, so that blocks are full whatever the number of partitions.
+    placed = position_in_group(located.withColumn("all", F.lit(0)), "all", ["cells", "key"], "place", "long")
+    return stored(placed.drop("all", "cells").withColumn("place", F.col("place") - 1), "grid-order")
 
 
 def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
@@ -169,10 +169,10 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "ve
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with
     nothing. Shorter vectors count as filled up with zeros. Rows that share an id are
-    vectors of their own; rows without one are left out. Other columns are ignored.
+    vectors of their own; rows without one link with nothing. Other columns are ignored.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"),
-                          F.col(embedding).alias("vector")).where("vec_id is not null")
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("vector"))
+    unnamed, rows = rows.where("vec_id is null"), rows.where("vec_id is not null")
     usable = rows.where(is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     distinct = stored(
         usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
@@ -205,6 +205,6 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "ve
                       "component-ids")
     known = stored(known.join(smallest, "component").select("vector", "n_links", "component_id"),
                    "vector-results")
-    return rows.join(known, "vector", "left").select(
+    return rows.join(known, "vector", "left").unionByName(unnamed, allowMissingColumns=True).select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
