@@ -35,6 +35,7 @@ from cohortlens.plans import length_sketches as LS
 from cohortlens.plans import ltv as LV
 from cohortlens.plans import navigation as NV
 from cohortlens.plans import publish as PB
+from cohortlens.plans import purge as PU
 from cohortlens.plans import refunds as RF
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import quality as Q
@@ -535,6 +536,16 @@ def anonymised_export(spark: SparkSession, base_dir: str, key: str | None = None
     return AN.describe_copies(Tables(spark, state))
 
 
+def purge_deleted_users(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF,
+                        state: str | None = None) -> DataFrame:
+    """Write the raw tables without personal data of users who deleted their account.
+
+    The cleaned tables go to ``state``, as ``<name>.parquet``. Returns rows and removed rows per table.
+    """
+    t = _tables(spark, base_dir)
+    return PU.purge_deleted_users(t, state or INC.new_state_folder(spark, "purged"), as_of)
+
+
 # --- typed loads and maintained tables ------------------------------------------------------
 #
 # ``state`` names the folder where a job keeps its tables. Calling the job again with the same
