@@ -36,6 +36,7 @@ from cohortlens.plans import ltv as LV
 from cohortlens.plans import navigation as NV
 from cohortlens.plans import publish as PB
 from cohortlens.plans import purge as PU
+from cohortlens.plans import recommend as RE
 from cohortlens.plans import refunds as RF
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import quality as Q
@@ -450,6 +451,14 @@ def navigation_flow(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -
     return NV.navigation_flow(_tables(spark, base_dir).app_events, gap_minutes)
 
 
+def creator_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each brand, the creators it hasn't hired yet that similar brands hired."""
+    t = _tables(spark, base_dir)
+    creators = t.users.where(F.col("role_id").isin(*P.CREATOR_ROLES)).select(F.col("id").alias("creator_id"))
+    return RE.creator_recommendations(
+        LG.pair_collaborations(_ledger(t)).join(creators, "creator_id", "left_semi"), k)
+
+
 def brand_retention(spark: SparkSession, base_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Weekly return rate of brands after their first fee."""
     return AU.brand_retention(_ledger(_tables(spark, base_dir)), as_of)

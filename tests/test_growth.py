@@ -17,6 +17,7 @@ from cohortlens.plans import kpis as K
 from cohortlens.plans import length_sketches as LS
 from cohortlens.plans import navigation as NV
 from cohortlens.plans import refunds as RF
+from cohortlens.plans.recommend import creator_recommendations
 from cohortlens.sources.tables import read_table
 
 from builders import event, money, table, ts, user
@@ -185,3 +186,13 @@ def test_visits_end_after_a_pause(spark):
     # a: x, x, y, then a pause of 30 minutes and a second, then x; b: x
     found = {(r.from_event, r.to_event): (r.transitions, r.users) for r in NV.navigation_flow(events).collect()}
     assert found == {(None, "x"): (3, 2), ("x", "x"): (1, 1), ("x", "y"): (1, 1), ("y", None): (1, 1), ("x", None): (2, 2)}
+
+
+def test_recommended_creators(spark):
+    hires = spark.createDataFrame([(1, 11), (1, 12), (2, 11), (2, 13), (3, 12), (3, 13), (3, 14), (4, 15), (1, 11)],
+                                  "brand_id long, creator_id long")
+    found = {(r.brand_id, r["rank"]): (r.creator_id, r.score) for r in creator_recommendations(hires, 2).collect()}
+    # brand 1: creator 13 shares brand 2 with 11 and brand 3 with 12, each of two brands; 14 shares brand 3 with 12
+    assert found[1, 1] == (13, 1.0) and found[1, 2] == (14, 0.707107)
+    assert found[2, 1] == (12, 1.0) and found[3, 1] == (11, 1.0)
+    assert not any(brand == 4 for brand, _ in found)
