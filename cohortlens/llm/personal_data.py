@@ -26,7 +26,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.spans import add_spans, of_kind
+from cohortlens.llm.spans import add_spans, blocks, cut, keep_apart, of_kind
 from cohortlens.session import stored
 
 #: Strict formats. Matches of each are maximal runs, so the look-behinds only save the
@@ -90,9 +90,8 @@ HOLDS = {
 
 def _votes(span: Column) -> Column:
     """One character per labeler, 1 for personal data."""
-    match, kind, before = span["match"], span["kind"], F.substr(
-        F.col("text"), F.greatest(F.lit(1), span["start"] + 1 - CONTEXT),
-        F.least(F.lit(CONTEXT), span["start"]))
+    match, kind = span["match"], span["kind"]
+    before = cut(F.col("text_blocks"), F.greatest(F.lit(0), span["start"] - CONTEXT), span["start"])
     known = (
         F.when(kind == "email", match.rlike(rf"(?i)({ENDINGS})$"))
         .when(kind == "account", match.rlike(f"^({COUNTRIES})"))
@@ -185,9 +184,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         found = add_spans(found, "text", f"weak_{kind}", pattern, sign)
     base = F.concat(*[of_kind(F.col(k), k, i) for i, k in enumerate(STRICT)])
     weak = F.concat(*[of_kind(F.col(f"weak_{k}"), k, len(STRICT) + i) for i, k in enumerate(WEAK)])
-    free = lambda s: ~F.exists("base", lambda b: (s["start"] < b["end"]) & (s["end"] > b["start"]))
+    found = keep_apart(found.withColumn("base", base).withColumn("weak", weak), "weak", "base")
     found = stored(
-        found.withColumn("base", base).withColumn("weak", F.filter(weak, free)).select(
+        found.withColumn("text_blocks", F.when(F.size("weak") > 0, blocks(F.col("text")))).select(
             "doc_id", "base", "weak", F.transform("weak", _votes).alias("weak_votes")),
         "personal-data-candidates")
     counts = {r["votes"]: r["count"] for r in found.select(

@@ -19,7 +19,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.spans import add_spans, of_kind
+from cohortlens.llm.spans import add_spans, keep_apart, of_kind, replace_spans
 from cohortlens.session import stored
 
 ASSIGN = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
@@ -147,11 +147,10 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     value = lambda s: F.regexp_extract(s["match"], ASSIGN, 2)
     found = found.withColumn("assign", F.filter("assign", lambda s: F.length(value(s)) >= LEAST_VALUE))
     base = F.array_sort(F.concat(*[of_kind(F.col(k), k, i) for i, k in enumerate(KINDS)]))
-    inside = lambda s: F.exists("base", lambda b: (s["start"] < b["end"]) & (s["end"] > b["start"]))
-    found = stored(
-        found.withColumn("base", base)
-        .withColumn("open", F.filter("token", lambda s: s["match"].rlike("[A-Za-z]") & ~inside(s)))
-        .select("doc_id", "row", "base", "open"), "secret-candidates")
+    found = found.withColumn("base", base).withColumn(
+        "open", F.filter("token", lambda s: s["match"].rlike("[A-Za-z]")))
+    found = stored(keep_apart(found, "open", "base").select("doc_id", "row", "base", "open"),
+                   "secret-candidates")
     costs = ordinary_costs(_word_pairs(docs.select(F.col(text).alias("text"))))
     added = F.filter("open", lambda s: _log_ratio(s["match"], costs) >= threshold)
     found = found.select("doc_id", "base", of_kind(added, "random", len(KINDS)).alias("added"), "row")
@@ -165,16 +164,6 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Secrets that overlap share one mask. Null texts stay null.
     """
     found = find_secrets(docs, doc_id, text, carried=tuple(docs.columns))
-    whole = F.col("row")[text]
-    pieces = F.aggregate(
-        F.array_sort(F.concat("base", "added")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts")),
-        lambda state, span: F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["parts"]).otherwise(F.concat(
-                state["parts"], F.array(F.substr(whole, state["at"] + 1, span["start"] - state["at"]),
-                                        F.lit(mask)))).alias("parts")),
-        lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(whole, state["at"] + 1)))
-    masked = F.when(F.size("base") + F.size("added") > 0, pieces).otherwise(whole)
-    return found.select(*[masked.alias(c) if c == text else F.col("row")[c].alias(c)
+    found = replace_spans(found, F.col("row")[text], F.concat("base", "added"), mask, "_masked")
+    return found.select(*[F.col("_masked").alias(c) if c == text else F.col("row")[c].alias(c)
                           for c in docs.columns])
