@@ -1,14 +1,14 @@
 """Find credentials in texts: known formats, and strings that look randomly drawn.
 
 Three formats are always reported: values assigned to a name like ``password``, access key
-ids, and long hexadecimal strings. Other long strings are judged by two first-order Markov
-models of characters. In random strings each character of an alphabet follows any other
-equally often, so that model needs no training. The other is trained on all words and
-identifiers of usual length in the texts, and on common parts of identifiers. A string counts
+ids, and long hexadecimal strings. Other long strings are judged by two kinds of first-order
+Markov models of characters. One is trained on random strings, drawn for the purpose from each
+alphabet that keys are written in. The other is trained on ordinary strings: all words and
+identifiers of usual length in the texts, and common parts of identifiers. A string counts
 as a secret if its average log-likelihood ratio per character is high enough.
 
 Everything is built-in Spark expressions. The character pair counts cover every document,
-but there are at most as many as pairs of characters, so the model travels as a literal array.
+but there are at most as many as pairs of characters, so the models travel as a literal array.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.spans import add_spans, keep_apart, of_kind, replace_spans
@@ -33,9 +33,17 @@ LEAST_VALUE = 12
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 #: The characters of such strings.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-#: Smaller alphabets that keys are written in, and their numbers of characters.
-ALPHABETS = {"^([0-9a-f]+|[0-9A-F]+)$": 16, "^[A-Z2-7]+$": 32, "^([0-9a-z]+|[0-9A-Z]+)$": 36}
-BASE64 = 64
+#: What keys are written in, smallest first; a string is judged by the first that has all its characters.
+KEY_ALPHABETS = {
+    "[0-9a-f]": "0123456789abcdef",
+    "[0-9A-F]": "0123456789ABCDEF",
+    "[A-Z2-7]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "[0-9a-z]": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "[0-9A-Z]": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "[A-Za-z0-9+/_-]": ALPHABET,
+}
+#: How many random strings of which length are drawn from each alphabet for training.
+DRAWN, DRAWN_LENGTH = 10_000, 40
 #: Common parts of identifiers, so that the ordinary model also holds for small tables.
 PARTS = """
 about access account action active add address admin all amount and app archive array article
@@ -115,17 +123,50 @@ def ordinary_costs(pairs: Counter[str]) -> list[float]:
             for a in ALPHABET for b in ALPHABET]
 
 
-def _log_ratio(token: Column, costs: list[float]) -> Column:
-    """Log-likelihood ratio per step, random over ordinary, in the smallest alphabet that fits."""
-    table = F.lit(costs)
-    place = lambda i: F.position(F.substr(token, i, F.lit(1)), F.lit(ALPHABET))
+def draw_keys(spark: SparkSession, number: int = DRAWN, seed: int = 0) -> DataFrame:
+    """``number`` random strings from each key alphabet: its place as ``alphabet``, and ``key``."""
+    alphabets = F.lit(list(KEY_ALPHABETS.values()))
+    drawn = spark.range(number).select("id", F.posexplode(alphabets).alias("alphabet", "characters"))
+    place = lambda i: F.pmod(F.xxhash64(F.lit(seed), "id", "alphabet", i), F.length("characters")).cast("int")
+    return drawn.select("alphabet", F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(DRAWN_LENGTH)),
+        lambda i: F.substr("characters", place(i) + 1, F.lit(1))), "").alias("key"))
+
+
+def random_costs(keys: DataFrame) -> list[list[float]]:
+    """Per key alphabet the negative log-likelihood of each step in random strings.
+
+    Steps are smoothed by one count for each pair within the alphabet. The order is that of
+    ``ALPHABET``, twice.
+    """
+    pairs = F.transform(F.sequence(F.lit(1), F.length("key") - 1), lambda i: F.substr("key", i, F.lit(2)))
+    counts = {(r["alphabet"], r["pair"]): r["count"] for r in keys.select(
+        "alphabet", F.explode(pairs).alias("pair")).groupBy("alphabet", "pair").count()
+        .collect()}  # at most 67 ** 2 rows an alphabet
+    leaving: Counter[tuple[int, str]] = Counter()
+    for (alphabet, pair), n in counts.items():
+        leaving[alphabet, pair[0]] += n
+    return [[math.log((leaving[k, a] + len(characters)) / (counts.get((k, a + b), 0) + 1))
+             for a in ALPHABET for b in ALPHABET] for k, characters in enumerate(KEY_ALPHABETS.values())]
+
+
+def log_ratio(token: Column, ordinary: list[float], random: list[list[float]]) -> Column:
+    """Log-likelihood ratio per step, random over ordinary, of a string of ``ALPHABET``."""
+    ratios = [f"{usual - drawn:.4f}" for costs in random for usual, drawn in zip(ordinary, costs)]
+    table = F.split(F.lit(" ".join(ratios)), " ").cast("array<double>")
+    smallest = F.coalesce(*[F.when(token.rlike(f"^{characters}+$"), k * len(ALPHABET) ** 2)
+                            for k, characters in enumerate(KEY_ALPHABETS)])
+    place = lambda character: F.position(character, F.lit(ALPHABET)) - 1
+    step = lambda state, character: F.get(
+        table, state["model"] + state["last"] * len(ALPHABET) + place(character))
     total = F.aggregate(
-        F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-        lambda total, i: total + F.get(table, (place(i) - 1) * len(ALPHABET) + place(i + 1) - 1))
-    random = F.lit(math.log(BASE64))
-    for pattern, characters in reversed(ALPHABETS.items()):
-        random = F.when(token.rlike(pattern), math.log(characters)).otherwise(random)
-    return total / (F.length(token) - 1) - random
+        F.split(token, ""),
+        F.struct(smallest.alias("model"), F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total")),
+        lambda state, character: F.struct(
+            state["model"].alias("model"), place(character).alias("last"),
+            (state["total"] + F.coalesce(step(state, character), F.lit(0.0))).alias("total")),
+        lambda state: state["total"])
+    return total / (F.length(token) - 1)
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -151,8 +192,9 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "open", F.filter("token", lambda s: s["match"].rlike("[A-Za-z]")))
     found = stored(keep_apart(found, "open", "base").select("doc_id", "row", "base", "open"),
                    "secret-candidates")
-    costs = ordinary_costs(_word_pairs(docs.select(F.col(text).alias("text"))))
-    added = F.filter("open", lambda s: _log_ratio(s["match"], costs) >= threshold)
+    ordinary = ordinary_costs(_word_pairs(docs.select(F.col(text).alias("text"))))
+    random = random_costs(draw_keys(docs.sparkSession))
+    added = F.filter("open", lambda s: log_ratio(s["match"], ordinary, random) >= threshold)
     found = found.select("doc_id", "base", of_kind(added, "random", len(KINDS)).alias("added"), "row")
     return found if carried else found.drop("row")
 
