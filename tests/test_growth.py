@@ -196,3 +196,15 @@ def test_recommended_creators(spark):
     assert found[1, 1] == (13, 1.0) and found[1, 2] == (14, 0.707107)
     assert found[2, 1] == (12, 1.0) and found[3, 1] == (11, 1.0)
     assert not any(brand == 4 for brand, _ in found)
+
+
+def test_recommendations_pass_on_only_the_best_of_each_block(spark):
+    # Brand 0 hired 300 creators; 40 other brands share one of them and hired one of their own.
+    hires = [(0, c) for c in range(300)] + [(b, b) for b in range(1, 41)] + [(b, 1000 + b) for b in range(1, 41)]
+    hires = spark.createDataFrame(hires, "brand_id long, creator_id long")
+    whole = creator_recommendations(hires, 3)
+    assert "FlatMapCoGroupsInArrow" in whole._jdf.queryExecution().toString()
+    rows = sorted(map(tuple, whole.collect()))
+    assert [r for r in rows if r[0] == 7] == [(7, 1, 0, 0.707107), (7, 2, 41, 0.707107), (7, 3, 42, 0.707107)]
+    assert [r[2] for r in rows if r[0] == 0] == [1001, 1002, 1003]
+    assert sorted(map(tuple, creator_recommendations(hires, 3, block_rows=50).collect())) == rows
