@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import event, table, ts
+from cohortlens import jobs as J
 from cohortlens.operators import activity as A
 
 
@@ -14,3 +15,8 @@ def test_user_days_are_not_merged_into_few_tasks(spark):
     days = A.activity_user_days(events(spark))
     assert days.rdd.getNumPartitions() == A.event_tasks(days) >= 32
     assert days.count() == 35
+
+
+def test_segment_report_keeps_the_tasks(spark, small_dir):
+    report = J.dau_by_segment(spark, small_dir)
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
