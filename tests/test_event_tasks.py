@@ -20,3 +20,8 @@ def test_user_days_are_not_merged_into_few_tasks(spark):
 def test_segment_report_keeps_the_tasks(spark, small_dir):
     report = J.dau_by_segment(spark, small_dir)
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+
+
+def test_cohort_report_keeps_the_tasks(spark, small_dir):
+    report = J.cohort_retention(spark, small_dir)
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
