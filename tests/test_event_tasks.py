@@ -5,6 +5,7 @@ from __future__ import annotations
 from builders import event, table, ts
 from cohortlens import jobs as J
 from cohortlens.operators import activity as A
+from cohortlens.plans import kpis as K
 
 
 def events(spark):
@@ -25,3 +26,13 @@ def test_segment_report_keeps_the_tasks(spark, small_dir):
 def test_cohort_report_keeps_the_tasks(spark, small_dir):
     report = J.cohort_retention(spark, small_dir)
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+
+
+def test_event_volume_deals_single_events_once(spark):
+    rows = events(spark).unionByName(events(spark).limit(3)).unionByName(
+        table(spark, "app_events", [event(100 + i, None, "App Launched", ts(2024, 2, 1)) for i in range(9)]))
+    volume = K.event_volume_by_name(rows)
+    assert "REPARTITION_BY_NUM" in volume._jdf.queryExecution().toString()
+    found = {r.event_date.day: tuple(r)[2:] for r in volume.collect()}
+    assert found[1][0] == 19 and found[1][2:] == (5, 9)
+    assert sum(r[0] for r in found.values()) == 79 and sum(r[1] for r in found.values()) == 82
