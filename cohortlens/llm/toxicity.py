@@ -46,11 +46,9 @@ def word_features(word: bytes) -> list[int]:
     return [xxh3_64_intdigest(p.encode("utf-8", "surrogatepass")) >> 1 for p in parts]
 
 
-_features = Remembered(word_features, 300_000)
-
-
-def text_features(text: str | None) -> set[int]:
-    return set(chain.from_iterable(map(_features.__getitem__, split_words(text))))
+def text_features(text: str | None, known: Remembered) -> set[int]:
+    """Features of all words; ``known`` remembers those of frequent words."""
+    return set(chain.from_iterable(map(known.__getitem__, split_words(text))))
 
 
 @dataclass
@@ -172,8 +170,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, penalty: float = 1.0) -> To
         labels.where("toxic = 0").orderBy(order).limit(TRAINING_TEXTS))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Remembered(word_features, 300_000)  # goes with the task, workers live on
         for batch in batches:
-            found = [sorted(text_features(t.as_py())) for t in batch.column("text")]
+            found = [sorted(text_features(t.as_py(), known)) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic").cast(pa.int32()),
                  pa.array(found, pa.list_(pa.int64()))], ["doc_id", "toxic", "features"])

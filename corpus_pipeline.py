@@ -22,6 +22,9 @@ from cohortlens.llm.secrets import mask_secrets
 from cohortlens.llm.toxicity import score_toxicity
 from cohortlens.session import prepare_session, stored
 
+#: Texts that a Python worker gets at a time: it holds them with their ids and decoded forms.
+TEXTS_PER_BATCH = 1000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of ``TOXIC`` or more."""
@@ -62,6 +65,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def to_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``doc_id, source, n_tokens, token_ids`` and ``decoded``, the text that the ids stand for."""
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch)) <= TEXTS_PER_BATCH:
+        spark.conf.set(batch, TEXTS_PER_BATCH)
     bpe = load_bpe(tokenizer_file())
     tokens = decode_ids(encode_texts(docs.select("doc_id", "source", "text"), bpe), bpe)
     return tokens.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"),

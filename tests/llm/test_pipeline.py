@@ -87,3 +87,10 @@ def test_token_ids_beyond_the_vocabulary_fail(spark):
     docs = spark.createDataFrame([(1, [1, 70_000])], "doc_id long, token_ids array<int>")
     with pytest.raises(Exception, match="outside 0 to 99"):
         pack_sequences(docs, n_ids=100, length=10).collect()
+
+
+def test_tokens_take_few_texts_at_a_time(spark):
+    docs = spark.createDataFrame([(i, "web", f"text {i}") for i in range(5)], "doc_id long, source string, text string")
+    tokens = pipeline.to_tokens(spark, docs, "")
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
+    assert tokens.where("n_tokens > 0").count() == 5
