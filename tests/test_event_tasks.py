@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from builders import event, table, ts
 from cohortlens import jobs as J
 from cohortlens.operators import activity as A
@@ -28,6 +30,16 @@ def test_cohort_report_keeps_the_tasks(spark, small_dir):
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
 
 
+def tasks_by_user(report):
+    """Tasks of the joins of user-days with users, where their number is given."""
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\(user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+def test_segment_report_joins_users_in_as_many_tasks(spark, small_dir):
+    assert tasks_by_user(J.dau_by_segment(spark, small_dir)) == {A.event_tasks(events(spark))}
+
+
 def test_event_volume_deals_single_events_once(spark):
     rows = events(spark).unionByName(events(spark).limit(3)).unionByName(
         table(spark, "app_events", [event(100 + i, None, "App Launched", ts(2024, 2, 1)) for i in range(9)]))
