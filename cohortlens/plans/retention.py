@@ -52,7 +52,7 @@ def retained_by_day(members: DataFrame, activity: DataFrame, as_of) -> DataFrame
     """
     as_of_d = D.date_lit(as_of)
     placed = (
-        activity.join(members.select("user_id", *COHORT_KEYS), "user_id")
+        activity.join(A.dealt_by_user(members.select("user_id", *COHORT_KEYS)), "user_id")
         .withColumn("days_since_registered",
                     F.datediff(F.col("activity_date"), F.col("registration_date")))
         .where((F.col("days_since_registered") >= 0) & (F.col("activity_date") <= as_of_d))
@@ -104,7 +104,7 @@ def retention_report(users, profile_insights, user_locations, locations, app_eve
     # The semi-join moves below the shuffle of events, so that events of other users are
     # dropped early. The malformed-length check runs on the user-days that the report uses.
     activity = A.activity_user_days(app_events).join(
-        live_creator_ids(users), "user_id", "left_semi")
+        A.dealt_by_user(live_creator_ids(users)), "user_id", "left_semi")
     return cohort_retention(members, activity, as_of)
 
 
@@ -138,7 +138,7 @@ def cohort_retention_by_flavour(users: DataFrame, app_events: DataFrame, flavour
     spine = members.groupBy(*keys).agg(F.count("*").alias("eligible_users")).withColumn(
         "days_since_registered", F.explode(F.sequence(F.lit(0), F.datediff(as_of_d, "registration_date"))))
     active = A.activity_user_days(app_events).where(F.col("activity_date") <= as_of_d).join(
-        members, "user_id").groupBy(*keys, F.datediff("activity_date", "registration_date").alias(
+        A.dealt_by_user(members), "user_id").groupBy(*keys, F.datediff("activity_date", "registration_date").alias(
             "days_since_registered")).agg(F.count("*").alias("retained_users"))
     joined = spine.join(active, [*keys, "days_since_registered"], "left")
     retained = F.coalesce("retained_users", F.lit(0))
@@ -207,7 +207,7 @@ def ads_per_eligible_user(members: DataFrame, app_events: DataFrame, as_of=P.DEF
         "user_id", "activity_date", F.col("events").alias("ad_events"))
     as_of_d = D.date_lit(as_of)
     placed = (
-        ads.join(members.select("user_id", *COHORT_KEYS), "user_id")
+        ads.join(A.dealt_by_user(members.select("user_id", *COHORT_KEYS)), "user_id")
         .withColumn("days_since_registered",
                     F.datediff(F.col("activity_date"), F.col("registration_date")))
         .where((F.col("days_since_registered") >= 0) & (F.col("activity_date") <= as_of_d))

@@ -40,6 +40,10 @@ def test_segment_report_joins_users_in_as_many_tasks(spark, small_dir):
     assert tasks_by_user(J.dau_by_segment(spark, small_dir)) == {A.event_tasks(events(spark))}
 
 
+def test_cohort_report_joins_users_in_as_many_tasks(spark, small_dir):
+    assert tasks_by_user(J.cohort_retention(spark, small_dir)) == {A.event_tasks(events(spark))}
+
+
 def test_event_volume_deals_single_events_once(spark):
     rows = events(spark).unionByName(events(spark).limit(3)).unionByName(
         table(spark, "app_events", [event(100 + i, None, "App Launched", ts(2024, 2, 1)) for i in range(9)]))
