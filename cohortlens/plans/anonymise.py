@@ -45,22 +45,21 @@ def _keyed_digest(subkey: str, value: Column) -> Column:
 
 
 def pseudonym_number(number: Column, key: str, kind: str) -> Column:
-    """A ``bigint`` mapped one to one onto another; the two highest bits stay, and so does the sign."""
+    """A ``bigint`` mapped one to one onto another; the two highest bits stay, and so does the sign.
+
+    The rounds are plain expressions, which Spark compiles; it computes each half once if the result is
+    always needed, but again at every mention if it stands in a branch of ``when``.
+    """
     subkey = _subkey(key, kind)
     number = number.cast("bigint")
-
-    def exchange(halves: Column, turn: Column) -> Column:
-        left, right = halves["left"], halves["right"]
-        digest = _keyed_digest(subkey, F.concat_ws(":", turn, right))
+    left = F.shiftright(number, HALF).bitwiseAND(F.lit(HALF_MASK))
+    right = number.bitwiseAND(F.lit(HALF_MASK))
+    for turn in range(ROUNDS):
+        digest = _keyed_digest(subkey, F.concat(F.lit(f"{turn}:"), right.cast("string")))
         noise = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint").bitwiseAND(F.lit(HALF_MASK))
-        return F.struct(right.alias("left"), left.bitwiseXOR(noise).alias("right"))
-
-    start = F.struct(F.shiftright(number, HALF).bitwiseAND(F.lit(HALF_MASK)).alias("left"),
-                     number.bitwiseAND(F.lit(HALF_MASK)).alias("right"))
-    mixed = F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, exchange, lambda halves: F.shiftleft(
-        halves["left"], HALF).bitwiseOR(halves["right"]))
+        left, right = right, left.bitwiseXOR(noise)
     high = number.bitwiseAND(F.lit(-1 << (2 * HALF)))
-    return F.when(number.isNotNull(), high.bitwiseOR(mixed))
+    return high.bitwiseOR(F.shiftleft(left, HALF).bitwiseOR(right))
 
 
 def pseudonym_text(text: Column, key: str, kind: str) -> Column:
@@ -75,17 +74,24 @@ def pseudonym_id_text(text: Column, key: str, kind: str) -> Column:
     Other spellings of a number come out plain, other text as in ``pseudonym_text``.
     """
     part = lambda i: F.regexp_extract(text, r"^([+-]?)(0*)([0-9]+)((?:\.[0-9]+)?)\z", i)
-    value = X.to_decimal(text)
-    plain = F.concat(part(1), part(3)).try_cast("bigint")
-    digits = F.ltrim(pseudonym_number(plain, key, kind).cast("string"), F.lit("-"))
+    value, is_decimal = X.to_decimal(text), text.rlike(X.DECIMAL_TEXT)
+    # Most ids are written plainly and need no patterns.
+    usual = text.try_cast("bigint")
+    is_usual = usual.cast("string") == text
+    number = F.when(is_usual, usual).when(value.isNotNull(), F.when(
+        is_decimal, F.concat(part(1), part(3)).try_cast("bigint")).otherwise(value.try_cast("bigint")))
+    sign = F.when(number < 0, "-").otherwise("")
+    before = F.when(is_usual, sign).when(is_decimal, F.concat(part(1), part(2))).otherwise(sign)
+    after = F.when(is_usual, "").when(is_decimal, part(4)).otherwise("")
+    digits = F.ltrim(pseudonym_number(number, key, kind).cast("string"), F.lit("-"))
     # Numbers beyond bigint stay numbers of the same length.
     digest = _keyed_digest(_subkey(key, kind), F.concat(part(1), part(3)))
     decimals = [F.lpad(F.conv(F.substring(digest, i, 14), 16, 10), 17, "0") for i in (1, 15)]
     long_digits = F.concat(F.lit("9"), F.substring(F.concat(*decimals), F.lit(1), F.length(part(3)) - 1))
-    return (
+    return F.coalesce(
+        F.concat(before, digits, after),
         F.when(value.isNull(), pseudonym_text(text, key, kind))
-        .when(text.rlike(X.DECIMAL_TEXT), F.concat(part(1), part(2), F.coalesce(digits, long_digits), part(4)))
-        .otherwise(pseudonym_number(value.try_cast("bigint"), key, kind).cast("string")))
+        .when(is_decimal, F.concat(part(1), part(2), long_digits, part(4))))
 
 
 def _anonymised(name: str, table: DataFrame, key: str) -> DataFrame:

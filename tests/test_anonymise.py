@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import re
 
 import pytest
@@ -29,6 +31,23 @@ def test_numbers_map_one_to_one_and_keep_their_sign(spark):
     assert {r.p for r in other}.isdisjoint(hidden.values())
 
 
+def test_numbers_keep_their_pseudonyms_from_export_to_export(spark):
+    subkey, mask = hmac.new(KEY.encode(), b"user", hashlib.sha256).hexdigest(), 2 ** 31 - 1
+
+    def expected(n):
+        left, right = n >> 31 & mask, n & mask
+        for turn in range(6):
+            digest = hashlib.sha256(f"{subkey}:{turn}:{right}".encode()).hexdigest()
+            left, right = right, left ^ int(digest[:8], 16) & mask
+        return n >> 62 << 62 | left << 31 | right
+
+    df = spark.createDataFrame([(n,) for n in (0, 7, -7, 10 ** 12, 2 ** 63 - 1, -2 ** 63)], "n long")
+    hidden = df.select("n", AN.pseudonym_number(F.col("n"), KEY, "user").alias("p"))
+    assert all(r.p == expected(r.n) for r in hidden.collect())
+    # Spark interprets functions over arrays row by row, which takes most of an export's time.
+    assert "lambda" not in hidden._jdf.queryExecution().toString()
+
+
 def test_id_texts_stay_equal_to_their_numbers(spark):
     texts = ["7", "07", "7.0", "+7", " 7", "7e0", "7.5", "-7", "0", "00", "anon-7", "n/a", "", None,
              "12345678901234567890", "9" * 40, "Anon-7"]
