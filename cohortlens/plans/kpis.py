publish_reports: group events once for all dates, write large reports once

Symptom: every reporting date read and grouped the event log three more times, and the retention report was
written twice and read three times.
Evidence: Spark's event log for two dates over 36 thousand events shows 8 scans of app_events and 4.96 million rows
read, most of them rows of the retention report.
Fix: user-days with their neighbouring active dates, and ad events per user and day, are stored once for all dates.
Reports that others follow from are written in their final place and read there; both curves by day since
registration share one sum over the cohorts.
Effect: at 1 GB of input CPU 2116 -> 1536 s, shuffle 7.79 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 7668 -> 5019 s, shuffle 44.12 -> 35.92 GB, spill 1.54 -> 1.54 GB, read 27.64 -> 19.14 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1311 -> 1311 MB; with hot keys, at 1 GB of input CPU 2543 -> 1509 s, shuffle 7.40 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.21 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -27,6 +27,22 @@ def _dated_user_days(app_events: DataFrame, as_of) -> DataFrame:
         F.col("activity_date") <= D.date_lit(as_of))
 
 
+def adjacent_user_days(user_days: DataFrame) -> DataFrame:
+    """The date of each user-day with the user's active dates before and after it.
+
+    Reports for several dates can share these rows: a later date than ``as_of`` changes nothing in them.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("activity_date")
+    return user_days.select("activity_date", F.lag("activity_date").over(by_user).alias("previous_date"),
+                            F.lead("activity_date").over(by_user).alias("next_date"))
+
+
+def _adjacent_until(app_events: DataFrame, as_of, user_days: DataFrame | None) -> DataFrame:
+    if user_days is None:
+        return adjacent_user_days(_dated_user_days(app_events, as_of))
+    return user_days.where(F.col("activity_date") <= D.date_lit(as_of))
+
+
 def _through_next_date(per_date: DataFrame, as_of) -> DataFrame:
     """Each row of a one-row-per-date table repeated for every date up to the next row's.
 
@@ -41,16 +57,17 @@ def _through_next_date(per_date: DataFrame, as_of) -> DataFrame:
         "*", F.explode(F.sequence(F.col("d"), F.col("_last"))).alias("activity_date"))
 
 
-def rolling_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+def rolling_active_users(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int = 30,
+                         user_days: DataFrame | None = None) -> DataFrame:
     """Per date: daily active users and distinct users active in the trailing ``days`` days.
 
     The user-days are read once: each becomes a +1 row on its date (which also
     counts it for DAU) and a -1 row where its trailing window ends, and every
-    later step runs over one row per date.
+    later step runs over one row per date. ``user_days`` may give the
+    ``adjacent_user_days`` of the events if they are at hand.
     """
-    user_days = _dated_user_days(app_events, as_of)
-    by_user = Window.partitionBy("user_id").orderBy("activity_date")
-    nxt = F.lead("activity_date").over(by_user)
+    user_days = _adjacent_until(app_events, as_of, user_days)
+    nxt = F.col("next_date")
     horizon = F.date_add(F.col("activity_date"), days)
     ends = user_days.select(
         "activity_date",
@@ -84,17 +101,18 @@ def rolling_stickiness(app_events: DataFrame, as_of=P.DEFAULT_AS_OF, days: int =
     return stickiness_of(rolling_active_users(app_events, as_of, days))
 
 
-def calendar_stickiness(app_events: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+def calendar_stickiness(app_events: DataFrame, as_of=P.DEFAULT_AS_OF,
+                        user_days: DataFrame | None = None) -> DataFrame:
     """Per date: DAU, distinct users of its calendar month up to ``as_of``, and their ratio.
 
     The user-days are read once. A user-day is the user's first of its month when
     the user's previous active day lies in an earlier month; per date these
     firsts are summed, and the month's distinct users are the sum of its dates'
-    firsts, a window over one row per date.
+    firsts, a window over one row per date. ``user_days`` may give the
+    ``adjacent_user_days`` of the events if they are at hand.
     """
-    user_days = _dated_user_days(app_events, as_of)
-    by_user = Window.partitionBy("user_id").orderBy("activity_date")
-    prev = F.lag("activity_date").over(by_user)
+    user_days = _adjacent_until(app_events, as_of, user_days)
+    prev = F.col("previous_date")
     month = D.month_start(F.col("activity_date"))
     firsts = user_days.select(
         "activity_date",

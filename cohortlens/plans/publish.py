@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import responsiveness as RS
 from cohortlens.plans import retention as RT
 from cohortlens.session import stored, temporary_tables
-from cohortlens.sources.store import Change, TableStore
+from cohortlens.sources.store import Change, StagedStore, TableStore
 from cohortlens.sources.tables import Tables
 
 REPORTS = ("cohort_retention", "cohort_ltv", "first_response", "post_engagement", "calendar_stickiness",
@@ -46,6 +47,27 @@ def record_dimension_checks(checks: DataFrame, target: str) -> DataFrame:
     return latest
 
 
+class _Shared(NamedTuple):
+    """Tables that the reports of all dates are computed from."""
+
+    segments: DataFrame
+    ledger: DataFrame
+    activity: DataFrame
+    user_days: DataFrame
+    ads: DataFrame
+
+
+def _shared_tables(t: Tables) -> _Shared:
+    return _Shared(
+        segments=stored(PR.user_segments(t.users, t.profile_insights, t.user_locations, t.locations), "segments"),
+        ledger=stored(LG.fee_revenue_ledger(t.payments, t.users), "ledger"),
+        # Each report checks the session lengths of the user-days that it uses.
+        activity=stored(A.activity_user_days(t.app_events).join(
+            RT.live_creator_ids(t.users), "user_id", "left_semi"), "activity"),
+        user_days=stored(K.adjacent_user_days(A.activity_user_dates(t.app_events)), "user-days"),
+        ads=stored(RT.ad_user_days(t.app_events), "ads"))
+
+
 def _undated_reports(t: Tables) -> dict[str, DataFrame]:
     """Reports that don't depend on the reporting date."""
     threads = RS.deal_event_threads(t.app_events, t.users, t.deals)
@@ -56,24 +78,28 @@ def _undated_reports(t: Tables) -> dict[str, DataFrame]:
                                               t.user_locations, t.locations)}
 
 
-def _dated_reports(t: Tables, segments: DataFrame, ledger: DataFrame, activity: DataFrame,
-                   as_of: dt.date) -> dict[str, DataFrame]:
-    """Reports as of a date; curves and ratios are taken from the reports they follow from."""
-    members = PR.live_members(segments, P.CREATOR_ROLES)
-    retention = stored(RT.cohort_retention(members, activity, as_of), "cohort-retention")
-    ltv = stored(LV.cohort_ltv(LV.user_weekly_ltv(ledger, as_of), segments), "cohort-ltv")
-    rolling = stored(K.rolling_active_users(t.app_events, as_of), "rolling-active-users")
+def _leading_reports(shared: _Shared, events: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """Reports as of a date that other reports follow from."""
+    members = PR.live_members(shared.segments, P.CREATOR_ROLES)
     return {
-        "cohort_retention": retention,
-        "cohort_ltv": ltv,
-        "calendar_stickiness": K.calendar_stickiness(t.app_events, as_of),
-        "rolling_active_users": rolling,
-        "rolling_stickiness": K.stickiness_of(rolling),
-        "retention_curve": RT.retention_curve(retention),
-        "ltv_curve": LV.ltv_curve(ltv),
-        "ads_per_eligible_user": RT.ads_per_eligible_user(members, t.app_events, as_of),
-        "conversion_and_transactions": LV.conversion_and_transactions(segments, ledger, as_of),
-        "sessions_by_install_age": RT.sessions_by_install_age(retention)}
+        "cohort_retention": RT.cohort_retention(members, shared.activity, as_of),
+        "cohort_ltv": LV.cohort_ltv(LV.user_weekly_ltv(shared.ledger, as_of), shared.segments),
+        "rolling_active_users": K.rolling_active_users(events, as_of, user_days=shared.user_days)}
+
+
+def _other_reports(shared: _Shared, events: DataFrame, as_of: dt.date,
+                   leading: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The other reports as of a date; curves and ratios are taken from the leading ones."""
+    members = PR.live_members(shared.segments, P.CREATOR_ROLES)
+    pooled = stored(RT.pooled_retention(leading["cohort_retention"]), "pooled-retention")
+    return {
+        "calendar_stickiness": K.calendar_stickiness(events, as_of, shared.user_days),
+        "rolling_stickiness": K.stickiness_of(leading["rolling_active_users"]),
+        "retention_curve": RT.retention_curve(pooled),
+        "ltv_curve": LV.ltv_curve(leading["cohort_ltv"]),
+        "ads_per_eligible_user": RT.ads_per_eligible_user(members, events, as_of, ads=shared.ads),
+        "conversion_and_transactions": LV.conversion_and_transactions(shared.segments, shared.ledger, as_of),
+        "sessions_by_install_age": RT.sessions_by_install_age(pooled)}
 
 
 def publish_reports(t: Tables, target: str, as_of_dates: list[dt.date]) -> None:
@@ -84,18 +110,19 @@ def publish_reports(t: Tables, target: str, as_of_dates: list[dt.date]) -> None:
     record_dimension_checks(Q.validate_dimensions(
         t.users, t.profile_insights, t.locations, t.deals, t.user_locations, t.campaign_flavours), target)
     with temporary_tables():
-        segments = stored(PR.user_segments(t.users, t.profile_insights, t.user_locations, t.locations),
-                          "segments")
-        ledger = stored(LG.fee_revenue_ledger(t.payments, t.users), "ledger")
-        # User-days serve all dates; each report checks the lengths of those that it uses.
-        activity = stored(A.activity_user_days(t.app_events).join(
-            RT.live_creator_ids(t.users), "user_id", "left_semi"), "activity")
+        shared = _shared_tables(t)
         undated = {name: stored(rows, name) for name, rows in _undated_reports(t).items()}
         for as_of in sorted(set(as_of_dates)):
-            reports = undated | _dated_reports(t, segments, ledger, activity, as_of)
-            TableStore(t.spark, target).commit(*[
-                Change(name, reports[name], F.lit(str(as_of)), replace=True, slots=[str(as_of)])
-                for name in REPORTS])
+            tables = StagedStore(t.spark, target)
+            leading = {name: tables.staged(_version(name, rows, as_of))
+                       for name, rows in _leading_reports(shared, t.app_events, as_of).items()}
+            others = undated | _other_reports(shared, t.app_events, as_of,
+                                              {name: change.rows for name, change in leading.items()})
+            tables.commit(*leading.values(), *[_version(name, rows, as_of) for name, rows in others.items()])
+
+
+def _version(name: str, rows: DataFrame, as_of: dt.date) -> Change:
+    return Change(name, rows, F.lit(str(as_of)), replace=True, slots=[str(as_of)])
 
 
 def read_report(spark: SparkSession, target: str, name: str, as_of) -> DataFrame:

@@ -166,6 +166,15 @@ def user_daily_activity(users: DataFrame, app_events: DataFrame) -> DataFrame:
         F.col("sessions").cast("bigint"), F.col("session_length").cast(X.DECIMAL))
 
 
+def pooled_retention(retention: DataFrame) -> DataFrame:
+    """The counts of a retention report summed over its cohorts, one row per day since registration.
+
+    Takes the place of the report where cohorts are pooled anyway.
+    """
+    return retention.groupBy("days_since_registered").agg(*[
+        F.sum(c).alias(c) for c in ("retained_users", "eligible_users", "sessions_number_of_retained_users")])
+
+
 def retention_curve(retention: DataFrame) -> DataFrame:
     """Retention rate per day since registration, pooled over cohorts (sums, not means)."""
     agg = retention.groupBy("days_since_registered").agg(
@@ -200,11 +209,20 @@ def sessions_by_install_age(retention: DataFrame) -> DataFrame:
     )
 
 
-def ads_per_eligible_user(members: DataFrame, app_events: DataFrame, as_of=P.DEFAULT_AS_OF,
-                          ad_names: Sequence[str] = P.AD_EVENTS) -> DataFrame:
-    """Ad events per eligible creator, per cohort and day since registration."""
-    ads = A.activity_user_days(app_events, names=ad_names).select(
+def ad_user_days(app_events: DataFrame, ad_names: Sequence[str] = P.AD_EVENTS) -> DataFrame:
+    """Ad events per numeric user id and UTC date."""
+    return A.activity_user_days(app_events, names=ad_names).select(
         "user_id", "activity_date", F.col("events").alias("ad_events"))
+
+
+def ads_per_eligible_user(members: DataFrame, app_events: DataFrame, as_of=P.DEFAULT_AS_OF,
+                          ad_names: Sequence[str] = P.AD_EVENTS, ads: DataFrame | None = None) -> DataFrame:
+    """Ad events per eligible creator, per cohort and day since registration.
+
+    ``ads`` may give the ``ad_user_days`` of the events if they are at hand.
+    """
+    if ads is None:
+        ads = ad_user_days(app_events, ad_names)
     as_of_d = D.date_lit(as_of)
     placed = (
         ads.join(A.dealt_by_user(members.select("user_id", *COHORT_KEYS)), "user_id")

@@ -164,3 +164,22 @@ class TableStore:
         rows.append(("committed_at", None, None, dt.datetime.now(dt.timezone.utc).isoformat()))
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(
             os.path.join(self.path, "commits", f"{number:09d}-{uuid.uuid4().hex}"))
+
+
+class StagedStore(TableStore):
+    """Tables whose rows can be read in their place before the commit that lists them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._staged: dict[str, dict[str, str]] = {}
+
+    def staged(self, change: Change) -> Change:
+        """Write the rows of a change now; its commit, which must follow, only lists them."""
+        written = self._staged[change.table] = super()._write(change.table, change.rows, change.slot)
+        schema, paths = change.rows.schema, [os.path.join(self.path, folder) for folder in written.values()]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return change._replace(rows=rows)
+
+    def _write(self, table: str, rows: DataFrame, slot: Column) -> dict[str, str]:
+        written = self._staged.pop(table, None)
+        return super()._write(table, rows, slot) if written is None else written

@@ -9,10 +9,13 @@ import math
 import pytest
 
 from cohortlens import jobs
+from cohortlens.operators import activity as A
 from cohortlens.plans import kpis as K
+from cohortlens.plans import retention as RT
 from cohortlens.sources.tables import read_table
 
 from builders import event, table, ts
+from conftest import assert_same_rows, spark_rows
 
 D = dt.date
 
@@ -64,6 +67,34 @@ def test_calendar_stickiness_month_counts(spark):
                    D(2024, 2, 1): (1, 1, 1.0), D(2024, 2, 2): (0, 1, 0.0)}
 
 
+def test_user_days_at_hand_give_the_same_reports(spark):
+    """Days after the reporting date, repeats, and events without a user or a time change nothing."""
+    launched, repeated = "App Launched", event(2, "7", "App Launched", ts(2024, 1, 20))
+    events = table(spark, "app_events", [
+        event(1, "7", launched, ts(2024, 1, 2)), repeated, repeated, event(3, "7", launched, ts(2024, 2, 3)),
+        event(4, "anon-1", launched, ts(2024, 1, 31)), event(5, "anon-1", launched, ts(2024, 3, 30)),
+        event(6, None, launched, ts(2024, 1, 3)), event(7, "7", launched, None),
+        event(8, "8", "AD_IMPRESSION", ts(2024, 1, 21)), event(9, "8", "AD_IMPRESSION", ts(2024, 2, 1))])
+    days = K.adjacent_user_days(A.activity_user_dates(events))
+    for as_of in (D(2024, 1, 1), D(2024, 1, 31), D(2024, 2, 4)):
+        for report in (K.rolling_active_users, K.calendar_stickiness):
+            assert_same_rows(spark_rows(report(events, as_of, user_days=days)), spark_rows(report(events, as_of)))
+    members = spark.createDataFrame([(8, D(2024, 1, 20), "Nano", None)],
+                                    "user_id long, registration_date date, instagram_tier string, cities string")
+    assert_same_rows(
+        spark_rows(RT.ads_per_eligible_user(members, events, D(2024, 1, 31), ads=RT.ad_user_days(events))),
+        spark_rows(RT.ads_per_eligible_user(members, events, D(2024, 1, 31))))
+
+
+def test_curves_from_pooled_retention(spark):
+    retention = spark.createDataFrame(
+        [(0, 2, 4, 3), (0, 1, 1, 5), (1, 0, 4, 0), (None, 1, 2, None)],
+        "days_since_registered int, retained_users long, eligible_users long, sessions_number_of_retained_users long")
+    for curve in (RT.retention_curve, RT.sessions_by_install_age):
+        for rows in (retention, retention.limit(0)):
+            assert_same_rows(spark_rows(curve(RT.pooled_retention(rows))), spark_rows(curve(rows)))
+
+
 @pytest.fixture(scope="module")
 def exact_rolling(spark, medium_dir):
     return {r.activity_date: (r.dau, r.mau)

@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens import jobs
 from cohortlens.__main__ import main
+from cohortlens.operators import activity as A
 from cohortlens.plans import publish as PB
 from cohortlens.sources.store import TableStore
 from cohortlens.sources.tables import TABLE_NAMES
@@ -35,8 +36,14 @@ def test_a_stop_shows_the_old_version_and_other_dates_stay(spark, raw, tmp_path,
             "app_events": [event(1, 1, "App Launched", ts(2024, 5, 1))],
             "payments": [("ch_" + "x" * 24, 2, 1, money(5), None, ts(2024, 5, 2))]}
     old, out = raw("old", **rows), str(tmp_path / "out")
+    grouped = []
+    for step in ("activity_user_dates", "activity_user_days"):
+        monkeypatch.setattr(A, step, lambda *args, _name=step, _step=getattr(A, step), **more: (
+            grouped.append(_name) or _step(*args, **more)))
     counts = {(r.as_of, r.report_name): r.row_count for r in jobs.publish_reports(
         spark, old, [JUNE, MAY, JUNE], state=out).collect()}
+    # Single events are grouped once for both dates: by user text, and by user id for activity and for ads.
+    assert sorted(grouped) == ["activity_user_dates", "activity_user_days", "activity_user_days"]
     assert len(counts) == 2 * len(PB.REPORTS)
     assert counts[MAY, "cohort_retention"] == 31 and counts[JUNE, "cohort_retention"] == 61
     assert counts[MAY, "post_engagement"] == 0 and counts[MAY, "first_response"] == 0

@@ -11,7 +11,7 @@ from cohortlens import jobs
 from cohortlens.plans import incremental as INC
 from cohortlens.plans import ingest as IN
 from cohortlens.sources import store
-from cohortlens.sources.store import Change, TableStore
+from cohortlens.sources.store import Change, StagedStore, TableStore
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import jobs as ST
 
@@ -61,6 +61,17 @@ def test_slots_are_added_to_replaced_and_emptied(spark, tmp_path):
     assert TableStore(spark, path).read("other", ROWS).collect() == []
 
 
+def test_staged_rows_are_read_before_the_commit_lists_them(spark, tmp_path):
+    tables, day = StagedStore(spark, str(tmp_path)), F.col("day")
+    some, none = (tables.staged(Change(name, rows, day)) for name, rows in (
+        ("some", _rows(spark, (1, "a", 1), (2, None, 1))), ("none", _rows(spark).where("id = 0"))))
+    assert sorted(r.id for r in some.rows.collect()) == [1, 2] and none.rows.collect() == []
+    assert TableStore(spark, str(tmp_path)).slots("some") == []
+    tables.commit(some, none)
+    now = TableStore(spark, str(tmp_path))
+    assert sorted(r.id for r in now.read("some").collect()) == [1, 2] and now.read("none").collect() == []
+
+
 def test_slots_with_many_folders_are_joined(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MOST_FOLDERS", 3)
     tables = TableStore(spark, str(tmp_path))
