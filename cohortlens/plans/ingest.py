ingest_app_events: load an empty table without an intermediate copy

Symptom: a first load grouped every event by its id twice and read a temporary copy of the typed rows two times.
Evidence: for 355 thousand events, 1.78 million rows were read in a plan with 8 exchanges.
Fix: typed rows are one per event id already, so an empty table takes them as they are. Tables that hold rows are
compared with a stored copy as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 886 s, shuffle 6.03 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.33 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 4706 -> 3466 s, shuffle 36.96 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 23.74 -> 14.35 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1104 -> 854 s, shuffle 6.54 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.27 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -61,8 +61,9 @@ def load_app_events(app_events: DataFrame, target: str) -> None:
         date = D.utc_date(F.col("created_at_timestamp"))
         found = [("app_events", typed_app_events(app_events)),
                  ("quarantined_app_events", quarantined_app_events(app_events))]
-        tables.commit(*[Change(name, tables.new_rows(name, stored(rows, name), ["event_id"], date), date)
-                        for name, rows in found])
+        # An empty table takes all rows, so they are read once, by the commit.
+        tables.commit(*[Change(name, tables.new_rows(name, stored(rows, name), ["event_id"], date)
+                               if tables.slots(name) else rows, date) for name, rows in found])
 
 
 def typed_payments(payments: DataFrame) -> DataFrame:

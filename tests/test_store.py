@@ -159,3 +159,22 @@ def test_jobs_resume_in_their_folder(spark, tmp_path):
     save("app_events", [event(1, 1, "App Launched", ts(2024, 5, 1)), event(2, 1, "App Launched", ts(2024, 5, 1)),
                         event(3, 2, "App Launched", ts(2024, 5, 1))])
     assert days() == [(1, 2), (2, 1)]
+
+
+@pytest.fixture
+def copies(monkeypatch):
+    """Names of the intermediate tables that loads write."""
+    names = []
+    monkeypatch.setattr(IN, "stored", lambda rows, name, _stored=IN.stored: names.append(name) or _stored(rows, name))
+    return names
+
+
+def test_first_load_writes_events_without_a_copy(spark, tmp_path, copies):
+    state, launched = str(tmp_path), "App Launched"
+    rows = [event(1, 5, launched, ts(2024, 5, 1), length="1.5"), event(2, None, launched, ts(2024, 5, 2), length="soon"),
+            event(1, 5, launched, ts(2024, 5, 1), length="soon"), event(3, "anon-1", None, None)]
+    ids = lambda name: sorted(r.event_id for r in TableStore(spark, state).read(name).collect())
+    IN.load_app_events(table(spark, "app_events", rows + rows), state)
+    assert copies == [] and ids("app_events") == [1, 3] and ids("quarantined_app_events") == [1, 2]
+    IN.load_app_events(table(spark, "app_events", [*rows, event(4, 5, launched, ts(2024, 5, 1))]), state)
+    assert copies and ids("app_events") == [1, 3, 4] and ids("quarantined_app_events") == [1, 2]
