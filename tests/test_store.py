@@ -178,3 +178,14 @@ def test_first_load_writes_events_without_a_copy(spark, tmp_path, copies):
     assert copies == [] and ids("app_events") == [1, 3] and ids("quarantined_app_events") == [1, 2]
     IN.load_app_events(table(spark, "app_events", [*rows, event(4, 5, launched, ts(2024, 5, 1))]), state)
     assert copies and ids("app_events") == [1, 3, 4] and ids("quarantined_app_events") == [1, 2]
+
+
+def test_first_micro_batch_is_written_without_a_copy(spark, tmp_path, copies):
+    source, state, progress = (str(tmp_path / name) for name in ("source", "state", "progress"))
+    first = event(1, 5, "App Launched", ts(2024, 5, 1))
+    for rows, ids in (([first, first], [1]), ([first, event(2, 5, "App Launched", ts(2024, 4, 30))], [1, 2])):
+        assert copies == []
+        table(spark, "app_events", rows).coalesce(1).write.mode("append").parquet(source)
+        ST.stream_app_events_to_table(spark, source, state, progress)
+        assert sorted(r.event_id for r in ST.read_typed_events(spark, state).collect()) == ids
+    assert copies == ["app_events"]
